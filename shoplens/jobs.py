@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import behavior, identity, sales, variants
+from shoplens.plans import baskets, behavior, identity, orders, quality, sales, sketches, variants
 from shoplens.sources.tables import load_tables
 
 #: Standing parameters of the investigation.
@@ -198,3 +198,83 @@ def below_cost_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.price_change_history(_t(spark, data_dir))
+
+
+# --- data quality -------------------------------------------------------------
+
+def retail_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.retail_integrity_report(_t(spark, data_dir))
+
+
+def order_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.order_lines_quarantine(_t(spark, data_dir))
+
+
+def orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orders_dedup(_t(spark, data_dir))
+
+
+def order_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.order_total_reconcile(_t(spark, data_dir))
+
+
+def unmatched_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmatched_skus(_t(spark, data_dir))
+
+
+def sales_lines_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sales_lines_build(_t(spark, data_dir))
+
+
+# --- order timing ---------------------------------------------------------------
+
+def shipping_delay_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.shipping_delay_monthly(_t(spark, data_dir))
+
+
+def late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.late_shipments(_t(spark, data_dir), max_hours=72)
+
+
+def order_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_hour_heatmap(_t(spark, data_dir))
+
+
+def first_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.first_purchase_cohorts(_t(spark, data_dir))
+
+
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.repeat_purchase_gaps(_t(spark, data_dir))
+
+
+def order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_sessions(_t(spark, data_dir), gap_minutes=30)
+
+
+# --- baskets --------------------------------------------------------------------
+
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.basket_pairs(_t(spark, data_dir).order_items, min_orders=5)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.association_rules(_t(spark, data_dir).order_items, min_orders=5, min_confidence=0.1)
+
+
+def same_day_co_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.same_day_co_shoppers(_t(spark, data_dir), window_minutes=10, min_times=2)
+
+
+# --- sketches -------------------------------------------------------------------
+
+def approx_distinct_buyers_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_buyers_per_sku(_t(spark, data_dir))
+
+
+def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_order_total_quantiles(_t(spark, data_dir))
+
+
+def heavy_hitter_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_skus(_t(spark, data_dir).order_items)
