@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import baskets, behavior, identity, orders, quality, sales, sketches, variants
+from shoplens.plans import baskets, behavior, customers, identity, orders, quality, sales, sketches, variants
 from shoplens.sources.tables import load_tables
 
 #: Standing parameters of the investigation.
@@ -278,3 +278,13 @@ def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def heavy_hitter_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitter_skus(_t(spark, data_dir).order_items)
+
+
+# --- customer updates -------------------------------------------------------------
+
+def customer_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_csv_ingest(_t(spark, data_dir))
+
+
+def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_upsert(_t(spark, data_dir))
