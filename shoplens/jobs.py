@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import baskets, behavior, customers, identity, orders, quality, sales, sketches, variants
+from shoplens.plans import baskets, behavior, customers, identity, models, orders, quality, sales, sketches, variants
 from shoplens.sources.tables import load_tables
 
 #: Standing parameters of the investigation.
@@ -288,3 +288,25 @@ def customer_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_upsert(_t(spark, data_dir))
+
+
+# --- learned analyses -------------------------------------------------------------
+
+def repeat_buyer_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.repeat_buyer_model(_t(spark, data_dir), "2023-01-01", "2023-06-30")
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.category_demand_forecast(_t(spark, data_dir), "2023-04-01", months=3)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments(_t(spark, data_dir), k=5)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_recommendations(_t(spark, data_dir), k=5)
+
+
+def price_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.price_anomaly_detection(_t(spark, data_dir))
