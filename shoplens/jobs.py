@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import baskets, behavior, customers, identity, models, orders, quality, sales, sketches, variants
+from shoplens.session import job_dir
 from shoplens.sources.tables import load_tables
+from shoplens.streaming import lines as line_streams
+from shoplens.streaming import orders as order_streams
 
 #: Standing parameters of the investigation.
 ANCHOR_PHONE = "929-555-0143"
@@ -310,3 +313,39 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.price_anomaly_detection(_t(spark, data_dir))
+
+
+# --- streams ----------------------------------------------------------------------
+# Each run gets a fresh folder below the shared checkpoint folder for its
+# output table and its stream checkpoint.
+
+def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_dir(spark, "order_stream_ingest")
+    return order_streams.order_stream_ingest(spark, f"{data_dir}/store_orders.parquet",
+                                             f"{root}/orders", f"{root}/checkpoint")
+
+
+def hourly_order_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_dir(spark, "hourly_order_counts_stream")
+    return order_streams.hourly_order_counts_stream(spark, f"{data_dir}/store_orders.parquet",
+                                                    f"{root}/counts", f"{root}/checkpoint")
+
+
+def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_dir(spark, "stream_order_sessions")
+    return order_streams.stream_order_sessions(spark, f"{data_dir}/store_orders.parquet",
+                                               f"{root}/sessions", f"{root}/checkpoint", gap_minutes=30)
+
+
+def stream_line_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_dir(spark, "stream_line_enrichment")
+    return line_streams.stream_line_enrichment(spark, f"{data_dir}/order_items.parquet",
+                                               _t(spark, data_dir).products, f"{root}/lines",
+                                               f"{root}/checkpoint")
+
+
+def early_pastry_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_dir(spark, "early_pastry_alerts_stream")
+    return line_streams.early_pastry_alerts_stream(
+        spark, f"{data_dir}/store_orders.parquet", f"{data_dir}/order_items.parquet",
+        _t(spark, data_dir).products, f"{root}/alerts", f"{root}/checkpoint")
