@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import baskets, behavior, customers, identity, models, orders, quality, sales, sketches, variants
 from shoplens.session import job_dir
-from shoplens.sources.tables import load_tables
+from shoplens.sources.tables import RETAIL_TABLES, load_tables, table_load_report
 from shoplens.streaming import lines as line_streams
 from shoplens.streaming import orders as order_streams
 
@@ -28,6 +28,12 @@ def _t(spark: SparkSession, data_dir: str):
     return load_tables(spark, data_dir, [])
 
 
+def retail_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the four retail tables with fixed schemas, register them as views
+    and report their column and row counts."""
+    return table_load_report(load_tables(spark, data_dir, list(RETAIL_TABLES)))
+
+
 # --- identity ---------------------------------------------------------------
 
 def vanity_phone_match(spark: SparkSession, data_dir: str) -> DataFrame:

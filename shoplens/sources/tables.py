@@ -164,3 +164,17 @@ def wordlist_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless one-column word list as a ``term`` column."""
     return (spark.read.option("header", False).csv(path)
             .select(F.col("_c0").alias("term")))
+
+
+def table_load_report(tables: RetailTables, names: Iterable[str] | None = None) -> DataFrame:
+    """Register the chosen tables as views and report what was loaded: one row
+    per table with its column count and row count (a scan of each table)."""
+    chosen = register_views(tables, names)
+    spark = tables.spark
+    parts = [spark.table(name).agg(F.count(F.lit(1)).alias("n_rows"))
+             .select(F.lit(name).alias("table_name"), F.lit(len(tables[name].columns)).alias("n_columns"),
+                     "n_rows") for name in chosen]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return report
