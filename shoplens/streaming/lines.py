@@ -33,7 +33,7 @@ def stream_line_enrichment(spark: SparkSession, source: str, products: DataFrame
                         category_of("sku").alias("category")))
     run_available(enriched.writeStream.format("parquet").option("path", table).outputMode("append"),
                   checkpoint)
-    return spark.read.parquet(table)
+    return spark.read.schema(enriched.schema).parquet(table)
 
 
 _MATCHED = T.StructType([T.StructField("orderid", T.LongType()), T.StructField("customerid", T.LongType()),

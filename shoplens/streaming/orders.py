@@ -39,7 +39,7 @@ def order_stream_ingest(spark: SparkSession, source: str, table: str, checkpoint
     writer = (order_stream(spark, source, max_files_per_trigger).writeStream
               .format("parquet").option("path", table).outputMode("append"))
     run_available(writer, checkpoint)
-    return spark.read.parquet(table)
+    return spark.read.schema(SCHEMAS["store_orders"]).parquet(table)
 
 
 _HOURLY = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
