@@ -64,6 +64,14 @@ def customer_initials(customers: DataFrame) -> DataFrame:
     return customers.select("customerid", initials("name").alias("initials"))
 
 
+CUSTOMER_INITIALS_SQL = """
+SELECT customerid,
+       array_to_string(list_transform(list_filter(string_split(name, ' '), lambda x: x <> ''),
+                                      lambda x: upper(substr(x, 1, 1))), '') AS initials
+FROM customers
+"""
+
+
 def first_name_vocabulary(customers: DataFrame) -> DataFrame:
     """Distinct first names (text before the first space), exactly as stored."""
     return (customers.where(F.col("name").isNotNull())
@@ -83,6 +91,12 @@ def name_term_list(name_terms: DataFrame) -> DataFrame:
     return name_terms.select(t.alias("term")).where(F.col("term") != "").distinct()
 
 
+NAME_TERM_LIST_SQL = r"""
+SELECT DISTINCT regexp_replace(term, '^\s+|\s+$', '', 'g') AS term FROM name_terms
+WHERE term IS NOT NULL AND regexp_replace(term, '^\s+|\s+$', '', 'g') <> ''
+"""
+
+
 def customers_without_terms(customers: DataFrame, terms: DataFrame) -> DataFrame:
     """Customers whose non-null name contains none of the terms as given."""
     return contains_none(customers.select("customerid", "name"), "name", terms,
@@ -117,6 +131,11 @@ def anchor_lookup(customers: DataFrame, phone: str) -> DataFrame:
     return expect_one(hit, f"customer with phone {phone}")
 
 
+ANCHOR_LOOKUP_SQL = """
+SELECT customerid, name, phone, citystatezip FROM customers WHERE phone = '929-555-0143'
+"""
+
+
 def birth_cohort_neighbors(customers: DataFrame, anchor_phone: str,
                            years: Sequence[int] = tuple(range(1927, 2036, 12)),
                            start: tuple[int, int] = (6, 22),

@@ -59,6 +59,30 @@ def variant_catalog(products: DataFrame, sku_prefix: str = "COL", brand: str = "
     return grouped.select("item", F.col("_v.color").alias("colors"), F.col("_v.sku").alias("skus"))
 
 
+VARIANT_CATALOG_SQL = """
+WITH d AS (
+  SELECT sku, CASE WHEN strpos("desc", ')') > 0
+                   THEN substr("desc", 1, strpos("desc", ')') - 1) || substr("desc", strpos("desc", ')') + 1)
+                   ELSE "desc" END AS d1
+  FROM products WHERE starts_with(sku, 'COL')),
+e AS (
+  SELECT sku, CASE WHEN strpos(d1, 'Harbor''s ') > 0
+                   THEN substr(d1, 1, strpos(d1, 'Harbor''s ') - 1) || substr(d1, strpos(d1, 'Harbor''s ') + 9)
+                   ELSE d1 END AS d2
+  FROM d),
+p AS (
+  SELECT sku,
+         CASE WHEN strpos(d2, ' (') > 0 THEN substr(d2, 1, strpos(d2, ' (') - 1) ELSE d2 END AS item,
+         CASE WHEN strpos(d2, ' (') > 0 THEN substr(d2, strpos(d2, ' (') + 2) END AS rest
+  FROM e)
+SELECT item,
+       list(CASE WHEN strpos(rest, ' (') > 0 THEN substr(rest, 1, strpos(rest, ' (') - 1) ELSE rest END
+            ORDER BY sku) AS colors,
+       list(sku ORDER BY sku) AS skus
+FROM p GROUP BY item
+"""
+
+
 def shared_day_timeline(t, anchor_name: str, colors: Sequence[str] = COLOR_WORDS,
                         exclude_prefixes: Sequence[str] = ("PET", "DLI")) -> DataFrame:
     """Every purchase of coloured goods made on a day the anchor bought one.
@@ -130,6 +154,13 @@ def order_baskets(t) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"))
 
 
+ORDER_BASKETS_SQL = """
+SELECT l.orderid, list_sort(list(p."desc")) AS descs, CAST(coalesce(sum(l.qty), 0) AS BIGINT) AS total_qty,
+       count(*) AS n_lines
+FROM order_items l JOIN products p ON l.sku = p.sku GROUP BY l.orderid
+"""
+
+
 def colored_purchases(t) -> DataFrame:
     """Purchases of products with a bracketed colour, on distinct orders."""
     goods = (t.products.select("sku", item_of("desc").alias("item"), first_bracket("desc").alias("color"))
@@ -214,3 +245,33 @@ def complete_set_owners(t, sku_prefix: str = "COL", brand: str = "Harbor's ") ->
            .where(F.col("n_variants") == n_variants))
     return (per.join(t.customers.select("customerid", "name"), "customerid", "inner")
             .select("customerid", "name", "n_variants"))
+
+
+COMPLETE_SET_OWNERS_SQL = """
+WITH d AS (
+  SELECT sku, CASE WHEN strpos("desc", ')') > 0
+                   THEN substr("desc", 1, strpos("desc", ')') - 1) || substr("desc", strpos("desc", ')') + 1)
+                   ELSE "desc" END AS d1
+  FROM products WHERE starts_with(sku, 'COL') AND starts_with("desc", 'Harbor''s ')),
+e AS (
+  SELECT sku, CASE WHEN strpos(d1, 'Harbor''s ') > 0
+                   THEN substr(d1, 1, strpos(d1, 'Harbor''s ') - 1) || substr(d1, strpos(d1, 'Harbor''s ') + 9)
+                   ELSE d1 END AS d2
+  FROM d),
+p AS (
+  SELECT sku,
+         CASE WHEN strpos(d2, ' (') > 0 THEN substr(d2, 1, strpos(d2, ' (') - 1) ELSE d2 END AS item,
+         CASE WHEN strpos(d2, ' (') > 0 THEN
+           CASE WHEN strpos(substr(d2, strpos(d2, ' (') + 2), ' (') > 0
+                THEN substr(substr(d2, strpos(d2, ' (') + 2), 1, strpos(substr(d2, strpos(d2, ' (') + 2), ' (') - 1)
+                ELSE substr(d2, strpos(d2, ' (') + 2) END END AS color
+  FROM e),
+v AS (SELECT DISTINCT item, color FROM p),
+n AS (SELECT count(*) AS n FROM v),
+o AS (SELECT DISTINCT orderid, customerid FROM store_orders),
+owned AS (SELECT DISTINCT o.customerid, p.item, p.color
+          FROM order_items l JOIN p ON l.sku = p.sku JOIN o ON l.orderid = o.orderid)
+SELECT c.customerid, c.name, n.n AS n_variants
+FROM owned JOIN customers c USING (customerid), n
+GROUP BY c.customerid, c.name, n.n HAVING count(*) = n.n
+"""
