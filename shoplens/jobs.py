@@ -143,6 +143,14 @@ def top_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.top_collectors(_t(spark, data_dir), "COL")
 
 
+def collection_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.collection_progress(_t(spark, data_dir), "COL", "Harbor's ")
+
+
+def shared_shopping_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.shared_shopping_days(_t(spark, data_dir), ANCHOR_ID)
+
+
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.order_baskets(_t(spark, data_dir))
 

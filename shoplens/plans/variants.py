@@ -219,17 +219,16 @@ FROM p LEFT JOIN customers c USING (customerid)
 """
 
 
-def complete_set_owners(t, sku_prefix: str = "COL", brand: str = "Harbor's ") -> DataFrame:
-    """Customers who bought every (item, colour) variant of a brand's products:
-    relational division.
+def brand_variants(t, sku_prefix: str, brand: str) -> tuple[DataFrame, DataFrame]:
+    """A brand's variant catalogue: ``(variants, sku_variant)``.
 
-    Variants are numbered over the catalogue (null colours equal), each
-    customer's distinct owned variants are counted, and the count is
-    compared with the catalogue size through a scalar subquery.
+    ``variants`` numbers the distinct parsed (item, colour) pairs (null
+    colours equal each other); ``sku_variant`` maps each branded sku to its
+    number.  The catalogue has a fixed size, so numbering it in one window
+    is cheap.
     """
     branded = t.products.where(F.col("sku").startswith(sku_prefix) & F.col("desc").startswith(brand))
     parsed = parse_variants(branded, sku_prefix, brand)
-    # The catalogue is a fixed-size list, so numbering it in one window is cheap.
     variants = (parsed.select("item", "color").distinct()
                 .withColumn("variant", F.dense_rank().over(Window.orderBy(
                     F.col("item").asc_nulls_first(), F.col("color").asc_nulls_first()))))
@@ -237,14 +236,29 @@ def complete_set_owners(t, sku_prefix: str = "COL", brand: str = "Harbor's ") ->
     sku_variant = (p.join(v, F.col("p.item").eqNullSafe(F.col("v.item"))
                           & F.col("p.color").eqNullSafe(F.col("v.color")), "inner")
                    .select(F.col("p.sku").alias("sku"), F.col("v.variant").alias("variant")))
+    return variants, sku_variant
+
+
+def variants_owned(t, sku_variant: DataFrame) -> DataFrame:
+    """Per buying customerid, the number of distinct variants owned."""
+    return (catalogued_lines(t.order_items, sku_variant, ["variant"])
+            .join(distinct_orders(t.store_orders, ["customerid"]), "orderid", "inner")
+            .select("customerid", "variant").distinct()
+            .groupBy("customerid").agg(F.count(F.lit(1)).alias("n_owned")))
+
+
+def complete_set_owners(t, sku_prefix: str = "COL", brand: str = "Harbor's ") -> DataFrame:
+    """Customers who bought every (item, colour) variant of a brand's products:
+    relational division.
+
+    Each customer's distinct owned variants are counted and compared with
+    the catalogue size through a scalar subquery.
+    """
+    variants, sku_variant = brand_variants(t, sku_prefix, brand)
     n_variants = variants.select(F.count(F.lit(1))).scalar()
-    owned = (catalogued_lines(t.order_items, sku_variant, ["variant"])
-             .join(distinct_orders(t.store_orders, ["customerid"]), "orderid", "inner")
-             .select("customerid", "variant").distinct())
-    per = (owned.groupBy("customerid").agg(F.count(F.lit(1)).alias("n_variants"))
-           .where(F.col("n_variants") == n_variants))
+    per = variants_owned(t, sku_variant).where(F.col("n_owned") == n_variants)
     return (per.join(t.customers.select("customerid", "name"), "customerid", "inner")
-            .select("customerid", "name", "n_variants"))
+            .select("customerid", "name", F.col("n_owned").alias("n_variants")))
 
 
 COMPLETE_SET_OWNERS_SQL = """
@@ -275,3 +289,54 @@ SELECT c.customerid, c.name, n.n AS n_variants
 FROM owned JOIN customers c USING (customerid), n
 GROUP BY c.customerid, c.name, n.n HAVING count(*) = n.n
 """
+
+
+def collection_progress(t, sku_prefix: str = "COL", brand: str = "Harbor's ") -> DataFrame:
+    """How far each buyer is toward a brand's complete set: distinct
+    (item, colour) variants owned, the catalogue size and the share owned.
+
+    The same division as ``complete_set_owners`` without the final filter,
+    so collectors one piece short are visible too."""
+    variants, sku_variant = brand_variants(t, sku_prefix, brand)
+    n_variants = variants.select(F.count(F.lit(1))).scalar()
+    return (variants_owned(t, sku_variant).join(t.customers.select("customerid", "name"), "customerid", "inner")
+            .select("customerid", "name", "n_owned", n_variants.alias("n_variants"),
+                    (F.col("n_owned") / n_variants).alias("share_owned")))
+
+
+COLLECTION_PROGRESS_SQL = COMPLETE_SET_OWNERS_SQL.replace(
+    """SELECT c.customerid, c.name, n.n AS n_variants
+FROM owned JOIN customers c USING (customerid), n
+GROUP BY c.customerid, c.name, n.n HAVING count(*) = n.n""",
+    """SELECT c.customerid, c.name, count(*) AS n_owned, n.n AS n_variants, count(*) / n.n AS share_owned
+FROM owned JOIN customers c USING (customerid), n
+GROUP BY c.customerid, c.name, n.n""")
+
+
+def shared_shopping_days(t, anchor_id: int, min_days: int = 1) -> DataFrame:
+    """Other customers ranked by the number of calendar days on which both
+    they and the anchor placed an order.
+
+    The anchor's days are a small key set (at most one row per day) that
+    meets everyone's (customer, day) pairs in a semi join; counts are then
+    a plain aggregation, so no customer pair is ever formed."""
+    days = (distinct_orders(t.store_orders, ["customerid", "ordered"])
+            .select("customerid", F.to_date("ordered").alias("day")).distinct())
+    anchor_days = days.where(F.col("customerid") == F.lit(anchor_id)).select("day")
+    shared = (days.where(F.col("customerid") != F.lit(anchor_id))
+              .join(anchor_days, "day", "left_semi")
+              .groupBy("customerid").agg(F.count(F.lit(1)).alias("shared_days"))
+              .where(F.col("shared_days") >= min_days))
+    return (shared.join(t.customers.select("customerid", "name"), "customerid", "left")
+            .select("customerid", "name", "shared_days"))
+
+
+SHARED_SHOPPING_DAYS_SQL = """
+WITH o AS (SELECT DISTINCT orderid, customerid, ordered FROM store_orders),
+d AS (SELECT DISTINCT customerid, CAST(ordered AS DATE) AS day FROM o),
+a AS (SELECT day FROM d WHERE customerid = 1002)
+SELECT d.customerid, c.name, count(*) AS shared_days
+FROM d LEFT JOIN customers c USING (customerid)
+WHERE d.customerid <> 1002 AND d.day IN (SELECT day FROM a)
+GROUP BY d.customerid, c.name
+"""
