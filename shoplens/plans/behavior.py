@@ -114,7 +114,7 @@ def top_segment_buyers(t, sku_prefix: str = "PET", keywords: Sequence[str] = ("S
         seg = seg.where(F.col("desc").contains(word))
     seg = seg.select("sku", F.lit(True).alias("_seg"))
     lines = (catalogued_lines(t.order_items, t.products)
-             .join(F.broadcast(seg), "sku", "left")
+             .join(seg, "sku", "left")
              .join(distinct_orders(t.store_orders, ["customerid"]), "orderid", "inner"))
     per = (lines.groupBy("customerid")
            .agg(F.count_if(F.col("_seg").isNotNull()).alias("m"),

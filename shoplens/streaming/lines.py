@@ -85,7 +85,7 @@ def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_so
               .select("orderid", "customerid", "ordered", F.current_timestamp().alias("arrived"))
               .withWatermark("arrived", max_delay).alias("o"))
     lines = (line_stream(spark, lines_source, max_files_per_trigger)
-             .join(F.broadcast(pastries), "sku", "left_semi")
+             .join(pastries, "sku", "left_semi")
              .select("orderid", F.current_timestamp().alias("arrived"))
              .withWatermark("arrived", max_delay).alias("l"))
     joined = orders.join(lines, F.expr(
