@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import age_on
 from shoplens.operators.relational import (
-    attach, catalogued_lines, contains_none, distinct_orders, expect_one, money, sales_lines, top_k,
-    zero_if_null,
+    attach, catalogued_lines, contains_none, distinct_orders, money, top_k, zero_if_null,
 )
 
 
