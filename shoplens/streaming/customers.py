@@ -55,5 +55,9 @@ def customer_csv_stream_upsert(spark: SparkSession, folder: str, customers: Data
 def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The customers table as of the last processed batch."""
     snaps = read_batches(spark, f"{table}/snapshots", SCHEMAS["customers"])
-    last = snaps.agg(F.max("batch_id")).scalar()
-    return snaps.where(F.col("batch_id") == last).select(*CUSTOMER_COLUMNS)
+    # One number, read from the partition column alone; as a literal it lets
+    # the scan skip every older snapshot folder.
+    last = snaps.select(F.max("batch_id")).first()[0]
+    if last is None:
+        return snaps.select(*CUSTOMER_COLUMNS)
+    return snaps.where(F.col("batch_id") == F.lit(last)).select(*CUSTOMER_COLUMNS)
