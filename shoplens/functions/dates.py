@@ -62,11 +62,6 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_timestamp(_col(ts))
 
 
-def event_time(ts: Column | str) -> Column:
-    """A ``timestamp`` at the wall-clock instant, for stream watermarks."""
-    return F.timestamp_seconds(epoch_seconds(ts))
-
-
 def hour_start(ts: Column | str) -> Column:
     """Start of the whole hour holding a wall-clock timestamp."""
     t = _col(ts)

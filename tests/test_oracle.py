@@ -61,3 +61,21 @@ def test_matches_reference_sql(spark, dataset, name):
     got = canon(getattr(jobs, name)(spark, folder).collect())
     want = canon(con.execute(SQL[name]).fetchall())
     assert got == want
+
+
+ZONED = ["order_hour_heatmap", "first_buyers_of_day", "order_sessions", "shipping_delay_monthly",
+         "category_daily_revenue", "nearest_variant_purchase"]
+
+
+@pytest.mark.parametrize("name", ZONED)
+def test_wall_clock_results_ignore_session_zone(spark, data_root, name):
+    folder = data_root / "sf0.001"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = canon(getattr(jobs, name)(spark, str(folder)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == canon(con.execute(SQL[name]).fetchall())
