@@ -36,34 +36,27 @@ def create_session(app_name: str = "shoplens", master: str | None = None,
     return builder.getOrCreate()
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    jsc = spark.sparkContext._jsc.sc()
-    current = jsc.getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster-wide folder named by ``spark.checkpoint.dir``.
+    """Return the cluster-wide checkpoint folder of this session.
 
     Jobs write lineage-cutting checkpoints, stream checkpoints and result
-    tables below it.  On a cluster the setting must be present; a
-    machine-local folder would not be visible to other executors.  Only a
-    ``local[...]`` session, where the driver is the only machine, gets a
-    fresh temporary folder when the setting is absent.
+    tables below it.  The folder comes from ``spark.checkpoint.dir`` (or an
+    earlier ``setCheckpointDir``).  On a cluster the setting must be
+    present: a machine-local folder would not be visible to other
+    executors.  Only a ``local[...]`` session, where the driver is the only
+    machine, gets a fresh temporary folder when the setting is absent.
     """
-    current = _checkpoint_dir(spark)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="shoplens-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        folder = tempfile.mkdtemp(prefix="shoplens-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
