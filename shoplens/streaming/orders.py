@@ -128,8 +128,23 @@ def merge_into_sessions(current: DataFrame, new_orders: DataFrame, gap_seconds:
     return merged, retired
 
 
+_FRONTIER = T.StructType([T.StructField("frontier", T.LongType())])
+
+
+def session_frontier(spark: SparkSession, table: str, before: int | None = None):
+    """Epoch seconds before which sessions are final (None before any batch)."""
+    seen = read_batches(spark, f"{table}/frontier", _FRONTIER, before)
+    return seen.select(F.max("frontier")).first()[0]
+
+
+def final_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """Sessions written once they could no longer change."""
+    return read_batches(spark, f"{table}/final", _SESSION).drop(BATCH_COL)
+
+
 def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          gap_minutes: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
+                          gap_minutes: int = 30, max_late_hours: int = 96,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Customer sessions (gap over ``gap_minutes`` breaks) maintained from the
     order stream.
 
@@ -138,6 +153,13 @@ def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoi
     their own batch folder.  Live sessions are the created ones not yet
     retired, so late orders merge or split nothing incorrectly and a
     replayed batch rewrites exactly its own folders.
+
+    A session is final once its end lies more than ``max_late_hours`` plus
+    the gap before the stream's present, taken as the median order time of
+    a micro-batch: early copies of far-future orders are too few to move a
+    median, while a maximum would jump years ahead.  Each batch writes the
+    sessions that became final in it to ``final``, once.  The returned live
+    sessions equal the batch sessionisation after the whole stream.
     """
     gap = gap_minutes * 60
 
@@ -146,7 +168,20 @@ def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoi
         merged, retired = merge_into_sessions(current_sessions(spark, table, batch_id), new_orders, gap)
         write_batch(retired, f"{table}/retired", batch_id)
         write_batch(merged, f"{table}/added", batch_id)
+        before = session_frontier(spark, table, batch_id)
+        middle = new_orders.select(F.percentile_approx(epoch_seconds("ordered"), 0.5, 10_000)).first()[0]
         new_orders.unpersist()
+        if middle is None:
+            return
+        frontier = int(middle) - max_late_hours * 3600 - gap
+        if before is not None:
+            frontier = max(frontier, before)
+        live = current_sessions(spark, table, batch_id + 1)
+        newly = live.where(epoch_seconds("session_end") < frontier)
+        if before is not None:
+            newly = newly.where(epoch_seconds("session_end") >= before)
+        write_batch(newly.drop("origin"), f"{table}/final", batch_id)
+        write_batch(spark.createDataFrame([(frontier,)], _FRONTIER), f"{table}/frontier", batch_id)
 
     writer = order_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write)
     run_available(writer, checkpoint)
