@@ -106,3 +106,52 @@ def test_nearest_variant_purchase(spark, bundle):
     t = retail(spark, bundle, cust, orders, lines, PRODUCTS)
     got = rows(variants.nearest_variant_purchase(t, 1, k=None))
     assert got == [(2, "Near", 2, 1, "Lamp", "red", "blue", 600), (3, "Far", 3, 1, "Lamp", "red", "blue", 10800)]
+
+
+def test_initials_buyers_keep_repeated_lines(spark, bundle):
+    cust = [{"customerid": 1, "name": "Dana Smith", "phone": "1"}, {"customerid": 2, "name": "Dan Ray", "phone": "2"}]
+    products = [{"sku": "DLI0001", "desc": "Coffee, Drip", "dims_cm": "x"},
+                {"sku": "DLI0002", "desc": "Smoked Salmon", "dims_cm": "x"}]
+    orders = [{"orderid": 1, "customerid": 1, "ordered": ts("2017-05-01 10:00:00"), "items": 2},
+              {"orderid": 1, "customerid": 1, "ordered": ts("2017-05-01 10:00:00"), "items": 2},
+              {"orderid": 2, "customerid": 1, "ordered": ts("2018-01-01 00:00:00"), "items": 1},
+              {"orderid": 3, "customerid": 2, "ordered": ts("2017-05-01 10:00:00"), "items": 1}]
+    lines = [{"orderid": 1, "sku": "DLI0001", "qty": 1}, {"orderid": 1, "sku": "DLI0001", "qty": 1},
+             {"orderid": 1, "sku": "DLI0002", "qty": 1}, {"orderid": 2, "sku": "DLI0001", "qty": 1},
+             {"orderid": 3, "sku": "DLI0001", "qty": 1}]
+    t = retail(spark, bundle, cust, orders, lines, products)
+    from shoplens.plans import identity
+    assert rows(identity.buyers_by_initials(t, "DS", 2017, "DLI", "Coffee")) == [
+        (1, "1", 1, "DLI0001"), (1, "1", 1, "DLI0001")]
+
+
+def test_timeline_colour_words_are_case_sensitive_substrings(spark, bundle):
+    products = [{"sku": "HOM0001", "desc": "Powered Fan", "dims_cm": "x"},
+                {"sku": "HOM0002", "desc": "Lamp (red)", "dims_cm": "x"},
+                {"sku": "HOM0003", "desc": "Lamp (Red)", "dims_cm": "x"},
+                {"sku": "PET0001", "desc": "Dog Bed (red)", "dims_cm": "x"}]
+    cust = [{"customerid": 1, "name": "Ann Chor"}, {"customerid": 2, "name": "Bo Lee"}]
+    orders = [{"orderid": 1, "customerid": 1, "ordered": ts("2020-01-01 10:00:00"), "items": 1},
+              {"orderid": 2, "customerid": 2, "ordered": ts("2020-01-01 18:00:00"), "items": 4},
+              {"orderid": 3, "customerid": 2, "ordered": ts("2020-01-02 18:00:00"), "items": 1}]
+    lines = ([{"orderid": 1, "sku": "HOM0002"}]
+             + [{"orderid": 2, "sku": s} for s in ("HOM0001", "HOM0002", "HOM0003", "PET0001")]
+             + [{"orderid": 3, "sku": "HOM0002"}])
+    t = retail(spark, bundle, cust, orders, lines, products)
+    got = rows(variants.shared_day_timeline(t, "Ann Chor"), "customerid", "orderid", "desc", "color")
+    assert got == [(1, 1, "Lamp (red)", "red"), (2, 2, "Lamp (red)", "red"), (2, 2, "Powered Fan", None)]
+
+
+def test_all_null_groups_sum_to_zero(spark, bundle):
+    products = [{"sku": "HOM0001", "desc": "Lamp (red)", "wholesale_cost": None, "dims_cm": "x"}]
+    cust = [{"customerid": 1, "name": "A"}]
+    orders = [{"orderid": 1, "customerid": 1, "ordered": ts("2020-01-01 10:00:00"), "items": 1}]
+    lines = [{"orderid": 1, "sku": "HOM0001", "qty": None, "unit_price": None}]
+    t = retail(spark, bundle, cust, orders, lines, products)
+    basket = variants.order_baskets(t).collect()[0]
+    assert (basket.total_qty, basket.n_lines) == (0, 1)
+    from shoplens.plans import sales
+    m = sales.product_margin(t).collect()[0]
+    assert (float(m.revenue), float(m.cost), float(m.margin), m.below_cost_lines) == (0.0, 0.0, 0.0, 0)
+    life = sales.customer_lifetime_summary(t).collect()[0]
+    assert (life.units, float(life.spend)) == (0, 0.0)
