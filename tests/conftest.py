@@ -12,6 +12,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> Path:
+    """The small dirty copy of the tables (nulls, repeats, shuffled rows)."""
+    folder = data_root / "odd"
+    if not folder.exists():
+        pytest.skip(f"{folder} missing")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")

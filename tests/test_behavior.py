@@ -1,3 +1,5 @@
+# Every customer, name, phone and address in this file is made up for the test.
+
 from shoplens.plans import behavior, variants
 from tests.helpers import d, rows, table, ts
 

@@ -1,3 +1,5 @@
+# Every customer, name, phone and address in this file is made up for the test.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

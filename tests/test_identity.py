@@ -1,3 +1,5 @@
+# Every customer, name, phone and address in this file is made up for the test.
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -117,8 +119,8 @@ def test_households_are_transitive(spark):
     assert got == [(10, 10, 5), (11, 10, 5), (12, 10, 5), (13, 10, 5), (14, 10, 5)]
 
 
-def test_households_match_union_find_on_dirty_data(spark, data_root):
-    cust = spark.read.parquet(str(data_root / "odd" / "customers.parquet"))
+def test_households_match_union_find_on_dirty_data(spark, data_root, odd_dir):
+    cust = spark.read.parquet(str(odd_dir / "customers.parquet"))
     got = {r.customerid: (r.household_id, r.size) for r in identity.household_groups(cust).collect()}
     recs = [r.asDict() for r in cust.collect()]
     import re

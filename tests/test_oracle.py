@@ -1,4 +1,4 @@
-"""Every analysis with reference SQL agrees with DuckDB on the same tables.
+"""Every analysis whose result is also stated in SQL agrees with DuckDB on the same tables.
 
 Runs on the smallest scale and on the deliberately dirty copy (nulls,
 repeated rows, repeated keys).  Both results must be non-empty unless the
@@ -17,7 +17,7 @@ MODULES = ["identity", "behavior", "variants", "sales", "quality", "orders", "ba
 TABLES = ["customers", "store_orders", "order_items", "products", "name_terms", "customer_csv_lines"]
 
 
-def reference_sql():
+def sql_statements():
     found = {}
     for mod in MODULES:
         m = importlib.import_module(f"shoplens.plans.{mod}")
@@ -27,7 +27,7 @@ def reference_sql():
     return found
 
 
-SQL = reference_sql()
+SQL = sql_statements()
 
 
 def norm(v):
@@ -56,7 +56,7 @@ def dataset(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, dataset, name):
+def test_matches_sql_statement(spark, dataset, name):
     folder, con = dataset
     got = canon(getattr(jobs, name)(spark, folder).collect())
     want = canon(con.execute(SQL[name]).fetchall())

@@ -10,8 +10,8 @@ from shoplens.sources.tables import RetailTables, load_tables, wordlist_scan
 
 
 @pytest.fixture(scope="module")
-def odd(spark, data_root):
-    return load_tables(spark, str(data_root / "odd"), [])
+def odd(spark, data_root, odd_dir):
+    return load_tables(spark, str(odd_dir), [])
 
 
 def collect(df):

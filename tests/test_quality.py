@@ -1,3 +1,4 @@
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -6,8 +7,8 @@ from shoplens.plans.quality import INTEGRITY_RULES, integrity_gate, retail_integ
 from shoplens.sources.tables import load_tables
 
 
-def test_report_has_every_rule_and_gate_fails_over_threshold(spark, data_root):
-    t = load_tables(spark, str(data_root / "odd"), [])
+def test_report_has_every_rule_and_gate_fails_over_threshold(spark, data_root, odd_dir):
+    t = load_tables(spark, str(odd_dir), [])
     report = retail_integrity_report(t)
     counts = {(r.table_name, r.rule): r.violations for r in report.collect()}
     assert set(counts) == set(INTEGRITY_RULES)
@@ -18,9 +19,9 @@ def test_report_has_every_rule_and_gate_fails_over_threshold(spark, data_root):
         integrity_gate(report, {("store_orders", "repeated_row"): 0}).collect()
 
 
-def test_quarantine_tables_partition_the_input(spark, data_root, tmp_path):
+def test_quarantine_tables_partition_the_input(spark, data_root, tmp_path, odd_dir):
     from shoplens.plans.quality import label_order_lines, write_quarantine
-    t = load_tables(spark, str(data_root / "odd"), [])
+    t = load_tables(spark, str(odd_dir), [])
     write_quarantine(label_order_lines(t), str(tmp_path / "clean"), str(tmp_path / "bad"))
     clean = spark.read.parquet(str(tmp_path / "clean"))
     bad = spark.read.parquet(str(tmp_path / "bad"))

@@ -38,8 +38,8 @@ def test_quantile_ranks_within_one_percent(spark, data_root):
             assert min(abs(r - exact_rank) for r in range(lo, hi + 1)) <= 0.01 * n
 
 
-def test_heavy_hitters(spark, data_root):
-    folder = data_root / "odd"
+def test_heavy_hitters(spark, data_root, odd_dir):
+    folder = odd_dir
     got = {r.sku: r.share_est for r in jobs.heavy_hitter_skus(spark, str(folder)).collect()}
     n = duckdb.sql(f"SELECT count(*) FROM '{folder}/order_items.parquet'").fetchall()[0][0]
     share = {s: c / n for s, c in duckdb.sql(

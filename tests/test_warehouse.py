@@ -5,8 +5,8 @@ from shoplens.sources.tables import load_tables
 from shoplens.sources.warehouse import write_bucketed_tables
 
 
-def test_bucketed_tables_join_without_shuffle(spark, data_root, tmp_path):
-    t = load_tables(spark, str(data_root / "odd"), [])
+def test_bucketed_tables_join_without_shuffle(spark, data_root, tmp_path, odd_dir):
+    t = load_tables(spark, str(odd_dir), [])
     b = write_bucketed_tables(t, str(tmp_path / "wh"), buckets=4, prefix="t_")
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
