@@ -1,3 +1,4 @@
+"""Load-time gates, quarantine tables and the table load report."""
 
 import pytest
 from pyspark.errors import PySparkException
