@@ -6,7 +6,7 @@ from shoplens.functions.text import (
     split_exact, surname, trim_space, word_alternation,
 )
 from shoplens.functions.dates import (
-    age_on, age_band, epoch_seconds, hour_start, in_month_day_window,
+    age_on, age_band, epoch_seconds, hour_start, ntz_literal, in_month_day_window,
     month_start, month_day,
 )
 
@@ -14,6 +14,6 @@ __all__ = [
     "KEYPAD_LETTERS", "KEYPAD_DIGITS", "category_of", "city_of", "first_bracket",
     "first_name", "initials", "item_of", "keypad_number", "norm_name",
     "phone_digits", "replace_first", "split_exact", "surname", "trim_space",
-    "word_alternation", "age_on", "age_band", "epoch_seconds",
+    "word_alternation", "age_on", "age_band", "epoch_seconds", "ntz_literal",
     "hour_start", "in_month_day_window", "month_start", "month_day",
 ]

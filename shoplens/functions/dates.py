@@ -57,6 +57,12 @@ def in_month_day_window(d: Column | str, start: tuple[int, int], end: tuple[int,
     return (md >= lo) | (md <= hi)
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A wall-clock timestamp literal.  A plain ``F.lit(datetime)`` would pass
+    through the Python process's and the session's time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00 of a wall-clock timestamp, zone-free."""
     return F.unix_timestamp(_col(ts))

@@ -11,11 +11,13 @@ simply update them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.dates import epoch_seconds, hour_start
+from shoplens.functions.dates import epoch_seconds, hour_start, ntz_literal
 from shoplens.sources.tables import SCHEMAS
 from shoplens.streaming.common import BATCH_COL, read_batches, run_available, watch_path, write_batch
 
@@ -80,15 +82,24 @@ _SESSION = T.StructType([
 _RETIRED = T.StructType([
     T.StructField("customerid", T.LongType()),
     T.StructField("session_start", T.TimestampNTZType()),
+    T.StructField("session_end", T.TimestampNTZType()),
     T.StructField("origin", T.LongType()),
 ])
 
 
-def current_sessions(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """Live sessions: those added and not retired by a later merge."""
+def current_sessions(spark: SparkSession, table: str, before: int | None = None,
+                     ending_from=None) -> DataFrame:
+    """Live sessions: those added and not retired by a later merge.
+
+    ``ending_from`` (a wall-clock timestamp) keeps only sessions ending at or
+    after it; the filter reaches the Parquet scan, so log files holding only
+    older sessions are skipped from their footers."""
     added = read_batches(spark, f"{table}/added", _SESSION, before).withColumnRenamed(BATCH_COL, "origin")
     retired = read_batches(spark, f"{table}/retired", _RETIRED, before).drop(BATCH_COL)
-    return added.join(retired, ["customerid", "session_start", "origin"], "left_anti")
+    if ending_from is not None:
+        added = added.where(F.col("session_end") >= ntz_literal(ending_from))
+        retired = retired.where(F.col("session_end") >= ntz_literal(ending_from))
+    return added.join(retired.drop("session_end"), ["customerid", "session_start", "origin"], "left_anti")
 
 
 def merge_into_sessions(current: DataFrame, new_orders: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
@@ -124,11 +135,12 @@ def merge_into_sessions(current: DataFrame, new_orders: DataFrame, gap_seconds:
     merged = islands.groupBy("customerid", "_island").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("n_orders").cast("bigint").alias("n_orders")).drop("_island")
-    retired = touched.select("customerid", "session_start", "origin")
+    retired = touched.select("customerid", "session_start", "session_end", "origin")
     return merged, retired
 
 
 _FRONTIER = T.StructType([T.StructField("frontier", T.LongType())])
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def session_frontier(spark: SparkSession, table: str, before: int | None = None):
@@ -165,21 +177,25 @@ def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new_orders = batch.select("customerid", "orderid", "ordered").persist()
-        merged, retired = merge_into_sessions(current_sessions(spark, table, batch_id), new_orders, gap)
+        earliest = new_orders.select(F.min("ordered")).first()[0]
+        if earliest is None:
+            new_orders.unpersist()
+            return
+        # A new order at t can only touch sessions ending at t - gap or later.
+        reach = earliest - dt.timedelta(seconds=gap)
+        candidates = current_sessions(spark, table, batch_id, ending_from=reach)
+        merged, retired = merge_into_sessions(candidates, new_orders, gap)
         write_batch(retired, f"{table}/retired", batch_id)
         write_batch(merged, f"{table}/added", batch_id)
         before = session_frontier(spark, table, batch_id)
         middle = new_orders.select(F.percentile_approx(epoch_seconds("ordered"), 0.5, 10_000)).first()[0]
         new_orders.unpersist()
-        if middle is None:
-            return
         frontier = int(middle) - max_late_hours * 3600 - gap
         if before is not None:
             frontier = max(frontier, before)
-        live = current_sessions(spark, table, batch_id + 1)
+        since = None if before is None else _EPOCH + dt.timedelta(seconds=before)
+        live = current_sessions(spark, table, batch_id + 1, ending_from=since)
         newly = live.where(epoch_seconds("session_end") < frontier)
-        if before is not None:
-            newly = newly.where(epoch_seconds("session_end") >= before)
         write_batch(newly.drop("origin"), f"{table}/final", batch_id)
         write_batch(spark.createDataFrame([(frontier,)], _FRONTIER), f"{table}/frontier", batch_id)
 
