@@ -36,6 +36,9 @@ def stream_line_enrichment(spark: SparkSession, source: str, products: DataFrame
     return spark.read.schema(enriched.schema).parquet(table)
 
 
+#: Hash buckets of customerid for the matched-order log.
+CUSTOMER_BUCKETS = 16
+
 _MATCHED = T.StructType([T.StructField("orderid", T.LongType()), T.StructField("customerid", T.LongType()),
                          T.StructField("ordered", T.TimestampNTZType())])
 _ALERT = T.StructType([T.StructField("customerid", T.LongType()), T.StructField("n_orders", T.LongType()),
@@ -70,10 +73,11 @@ def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_so
 
     Lines may arrive before or after their order, up to ``max_delay`` apart
     in arrival time; both sides carry their arrival (micro-batch) time with
-    a watermark of ``max_delay``, which bounds the join state.  Each batch
-    records its newly matched orders once (by orderid) and rewrites the
-    alerts of the customers it touched; the latest alert per customer is
-    the answer.
+    a watermark of ``max_delay``, which bounds the join state.  Matched
+    orders are de-duplicated by orderid in the stream's state, appended per
+    batch to a log laid out by customer hash bucket, and each batch rewrites
+    the alerts of the customers it touched, reading only their buckets.  The
+    latest alert per customer is the answer.
     """
     pastries = (products.where(F.col("sku").contains(sku_contains) & ~F.col("desc").contains(desc_lacks))
                 .select("sku"))
@@ -88,19 +92,26 @@ def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_so
              .join(pastries, "sku", "left_semi")
              .select("orderid", F.current_timestamp().alias("arrived"))
              .withWatermark("arrived", max_delay).alias("l"))
-    joined = orders.join(lines, F.expr(
+    joined = (orders.join(lines, F.expr(
         f"o.orderid = l.orderid AND l.arrived BETWEEN o.arrived - INTERVAL {max_delay} "
         f"AND o.arrived + INTERVAL {max_delay}")).select("o.orderid", "o.customerid", "o.ordered")
+        # One state entry per matched order: repeats and extra pastry lines
+        # never reach the sink twice.
+        .dropDuplicates(["orderid"]))
+    matched_schema = T.StructType([*_MATCHED.fields, T.StructField("bucket", T.IntegerType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{table}/matched", _MATCHED, batch_id).select("orderid")
-        new = batch.dropDuplicates(["orderid"]).join(seen, "orderid", "left_anti")
-        write_batch(new, f"{table}/matched", batch_id)
-        all_matched = read_batches(spark, f"{table}/matched", _MATCHED, batch_id + 1).drop(BATCH_COL)
-        touched = read_batches(spark, f"{table}/matched", _MATCHED).where(
-            F.col(BATCH_COL) == batch_id).select("customerid").distinct()
-        alerts = second_order_alerts(all_matched.join(touched, "customerid", "left_semi"), min_orders)
+        new = batch.withColumn("bucket", F.pmod(F.xxhash64("customerid"), F.lit(CUSTOMER_BUCKETS)).cast("int"))
+        new = new.persist()
+        new.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/matched/{BATCH_COL}={batch_id}")
+        # At most CUSTOMER_BUCKETS values; as literals they prune the folders read.
+        touched_buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
+        matched = (read_batches(spark, f"{table}/matched", matched_schema, batch_id + 1)
+                   .where(F.col("bucket").isin(touched_buckets)))
+        touched = new.select("customerid").distinct()
+        alerts = second_order_alerts(matched.join(touched, "customerid", "left_semi"), min_orders)
         write_batch(alerts, f"{table}/alerts", batch_id)
+        new.unpersist()
 
     run_available(joined.writeStream.foreachBatch(write), checkpoint)
     return latest_alerts(spark, table)
