@@ -86,3 +86,61 @@ def test_csv_source_round_trip(spark, tmp_path):
               "lat").write.option("header", True).option("escape", '"').csv(str(tmp_path / "c"))
     back = csv_scan(spark, str(tmp_path / "c"), SCHEMAS["customers"])
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.collect()]
+
+
+def python_parse(rows):
+    """Brute force: parse every update line with Python's csv module."""
+    import csv
+    import re
+    headers = {r.file_name: r.line for r in rows if r.line_no == 1}
+    out = {}
+    for r in sorted(rows, key=lambda r: (r.file_name, r.line_no)):
+        if r.line_no == 1 or r.line.strip() == "" or r.line == headers[r.file_name]:
+            continue
+        fields = next(csv.reader([r.line]))
+        if len(fields) != 9:
+            continue
+        rec = dict(zip(headers[r.file_name].split(","), [f if f != "" else None for f in fields]))
+        if rec["customerid"] is None or not re.fullmatch(r"[+-]?\d+", rec["customerid"]):
+            continue
+        birth = rec["birthdate"]
+        if birth is not None:
+            try:
+                birth = dt.date.fromisoformat(birth) if re.fullmatch(r"\d{4}-\d\d-\d\d", birth) else None
+            except ValueError:
+                birth = None
+            if birth is None:
+                continue
+        if any(rec[c] is not None and not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", rec[c]) for c in ("lat", "long")):
+            continue
+        out[(r.file_name, r.line_no)] = (
+            int(rec["customerid"]), rec["name"], rec["address"], rec["citystatezip"], birth, rec["phone"],
+            rec["timezone"], None if rec["lat"] is None else float(rec["lat"]),
+            None if rec["long"] is None else float(rec["long"]))
+    return out
+
+
+def test_parser_matches_python_csv_on_the_update_files(spark, data_root):
+    from shoplens.sources.tables import load_tables
+    for folder in ("sf0.01", "odd"):
+        if not (data_root / folder).exists():
+            continue
+        t = load_tables(spark, str(data_root / folder), [])
+        got = {(r.file_name, r.line_no): tuple(r)[2:]
+               for r in typed_customer_rows(label_customer_lines(t.customer_csv_lines)).collect()}
+        assert got == python_parse(t.customer_csv_lines.collect())
+
+
+def test_upsert_matches_python_merge(spark, data_root):
+    from shoplens.sources.tables import load_tables
+    t = load_tables(spark, str(data_root / "sf0.01"), [])
+    parsed = python_parse(t.customer_csv_lines.collect())
+    latest = {}
+    for key in sorted(parsed):
+        latest[parsed[key][0]] = parsed[key]
+    want = {r.customerid: (tuple(r), "base") for r in t.customers.collect()}
+    for cid, values in latest.items():
+        want[cid] = (values, "updated" if cid in want else "inserted")
+    updates = typed_customer_rows(label_customer_lines(t.customer_csv_lines))
+    got = {r.customerid: (tuple(r)[:9], r.source) for r in merge_customers(t.customers, updates).collect()}
+    assert got == want
