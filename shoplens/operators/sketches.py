@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +22,10 @@ def misra_gries(df: DataFrame, col: str, counters: int = 4000) -> DataFrame:
     """Heavy-hitter summary of ``col`` in one pass with bounded memory.
 
     Each partition keeps at most ``counters`` Misra-Gries counters, updated
-    one Arrow batch at a time; the partition summaries are merged by key and
-    pruned once more.  Every count is an underestimate by at most
-    ``rows / (counters + 1)``.  Returns ``(value, count, rows)`` where
-    ``rows`` is the total number of input rows.
+    one Arrow batch at a time; the partition summaries are summed by value.
+    Every count is an underestimate by at most ``rows / (counters + 1)``.
+    Returns ``(value, count, rows)`` where ``rows`` is the total number of
+    input rows.
     """
     schema = T.StructType([T.StructField("value", T.StringType()),
                            T.StructField("count", T.LongType()),
@@ -52,12 +52,10 @@ def misra_gries(df: DataFrame, col: str, counters: int = 4000) -> DataFrame:
                         ignore_index=True)
 
     parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(summarise, schema)
-    merged = parts.groupBy("value").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    # One row per distinct surviving value: bounded by counters x partitions.
-    ranked = merged.withColumn("rows", total).where(F.col("value").isNotNull())
-    kth = F.coalesce(F.max(F.when(F.col("_rk") == counters + 1, F.col("count"))).over(Window.partitionBy()),
-                     F.lit(0))
-    ranked = (ranked.withColumn("_rk", F.row_number().over(Window.orderBy(F.col("count").desc())))
-              .withColumn("count", F.col("count") - kth).where(F.col("count") > 0).drop("_rk"))
-    return ranked.select("value", "count", "rows")
+    # Summing the partition summaries keeps the bound: each partition
+    # undercounts by at most its rows / (counters + 1), so the sum undercounts
+    # by at most rows / (counters + 1).  No global re-pruning is needed.
+    total = parts.select(F.sum("rows")).scalar()
+    merged = (parts.where(F.col("value").isNotNull()).groupBy("value")
+              .agg(F.sum("count").alias("count")))
+    return merged.select("value", "count", total.alias("rows"))
