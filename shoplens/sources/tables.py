@@ -64,11 +64,14 @@ CUSTOMER_COLUMNS = [f.name for f in SCHEMAS["customers"].fields]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               fmt: str = "parquet") -> DataFrame:
-    """Read ``<data_dir>/<name>.<fmt>`` with its fixed schema."""
+               fmt: str = "parquet", prefix: str = "") -> DataFrame:
+    """Read ``<data_dir>/<prefix><name>.<fmt>`` with its fixed schema.
+
+    ``fmt`` is ``parquet`` (or any Spark file format) or ``csv``; CSV files
+    have a header row and are bound by column name."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
-    path = f"{data_dir.rstrip('/')}/{name}.{fmt}"
+    path = f"{data_dir.rstrip('/')}/{prefix}{name}.{fmt}"
     schema = SCHEMAS[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
@@ -85,9 +88,11 @@ class RetailTables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, fmt: str = "parquet", prefix: str = ""):
         self.spark = spark
         self.data_dir = data_dir
+        self.fmt = fmt
+        self.prefix = prefix
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -96,7 +101,7 @@ class RetailTables:
         if name not in self._frames:
             if self.data_dir is None:
                 raise AttributeError(f"table {name!r} was not supplied")
-            self._frames[name] = read_table(self.spark, self.data_dir, name)
+            self._frames[name] = read_table(self.spark, self.data_dir, name, self.fmt, self.prefix)
         return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -109,12 +114,14 @@ class RetailTables:
         """A copy of the bundle with ``name`` replaced by ``df``."""
         frames = dict(self._frames)
         frames[name] = df
-        return RetailTables(self.spark, self.data_dir, frames)
+        return RetailTables(self.spark, self.data_dir, frames, self.fmt, self.prefix)
 
 
 def load_tables(spark: SparkSession, data_dir: str,
-                names: str | Iterable[str] = "all") -> RetailTables:
-    """Open the chosen tables by name: ``"all"``, one name or a list of names.
+                names: str | Iterable[str] = "all", fmt: str = "parquet",
+                prefix: str = "") -> RetailTables:
+    """Open the chosen tables by name: ``"all"``, one name or a list of names,
+    from ``<data_dir>/<prefix><name>.<fmt>``.
 
     Unknown names and other selector types raise, so a typo fails at once
     instead of at the first action.
@@ -128,7 +135,7 @@ def load_tables(spark: SparkSession, data_dir: str,
     for name in chosen:
         if not isinstance(name, str) or name not in SCHEMAS:
             raise KeyError(f"unknown table {name!r}")
-    bundle = RetailTables(spark, data_dir)
+    bundle = RetailTables(spark, data_dir, fmt=fmt, prefix=prefix)
     for name in chosen:
         getattr(bundle, name)
     return bundle

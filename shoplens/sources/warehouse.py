@@ -40,4 +40,4 @@ def write_bucketed_tables(t: RetailTables, root: str | None = None, buckets: int
             frames[name] = t[name]
         except AttributeError:
             pass
-    return RetailTables(spark, t.data_dir, frames)
+    return RetailTables(spark, t.data_dir, frames, t.fmt, t.prefix)

@@ -75,3 +75,22 @@ def test_wordlist_scan(spark, tmp_path):
     path = tmp_path / "terms.csv"
     path.write_text("Jon\nMark \nDário\n", encoding="utf-8")
     assert [r.term for r in wordlist_scan(spark, str(path)).collect()] == ["Jon", "Mark ", "Dário"]
+
+
+def test_csv_tables_with_prefix_keep_wall_clock_times(spark, tmp_path):
+    import datetime as dt
+    from shoplens.plans.orders import order_hour_heatmap
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "shop_store_orders.csv").write_text(
+        "total,items,shipped,ordered,customerid,orderid\n"
+        "1.50,1,,2017-03-12 02:30:00,7,1\n", encoding="utf-8")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        t = load_tables(spark, str(folder), "store_orders", fmt="csv", prefix="shop_")
+        row = t.store_orders.collect()[0]
+        hours = [tuple(r) for r in order_hour_heatmap(t).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.ordered == dt.datetime(2017, 3, 12, 2, 30) and row.orderid == 1 and row.shipped is None
+    assert hours == [(7, 2, 1)]
