@@ -141,6 +141,11 @@ def first_buyers_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.first_buyers_of_day(_t(spark, data_dir), "BKY", "Bagel")
 
 
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buying customer: orders, lines per order, favourite category, usual hour."""
+    return behavior.customer_profile(_t(spark, data_dir))
+
+
 def customer_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: orders, loss-making orders and net margin over cost."""
     return behavior.customer_margin(_t(spark, data_dir))

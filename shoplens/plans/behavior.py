@@ -256,3 +256,42 @@ SELECT c.customerid, c.name, count(*) AS n_orders, count(*) FILTER (WHERE po.om
 FROM po JOIN o USING (orderid) JOIN customers c ON c.customerid = o.customerid
 GROUP BY c.customerid, c.name
 """
+
+
+def customer_profile(t) -> DataFrame:
+    """One row per buying customer: orders, mean catalogued lines per order,
+    favourite category by units (ties to the lower category) and usual
+    order hour (ties to the earlier hour).
+
+    Every piece is a partial aggregation (a favourite is the ``min`` of a
+    struct led by the negated count), so a heavy customer never lands whole
+    in one task."""
+    orders = distinct_orders(t.store_orders, ["customerid", "ordered"])
+    hours = (orders.groupBy("customerid", F.hour("ordered").alias("hour")).agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("customerid").agg(F.sum("_n").alias("n_orders"),
+                                        F.min(F.struct((-F.col("_n")).alias("_k"), "hour")).alias("_h")))
+    lines = catalogued_lines(t.order_items, t.products).join(
+        orders.select("orderid", "customerid"), "orderid", "inner")
+    cats = (lines.groupBy("customerid", F.substring("sku", 1, 3).alias("category"))
+            .agg(zero_if_null(F.sum("qty")).alias("_u"), F.count(F.lit(1)).alias("_l"))
+            .groupBy("customerid").agg(F.sum("_l").alias("_lines"),
+                                       F.min(F.struct((-F.col("_u")).alias("_k"), "category")).alias("_c")))
+    return (hours.join(cats, "customerid", "left")
+            .select("customerid", "n_orders",
+                    (zero_if_null(F.col("_lines")) / F.col("n_orders")).alias("mean_lines_per_order"),
+                    F.col("_c.category").alias("favourite_category"),
+                    F.col("_h.hour").cast("int").alias("usual_hour")))
+
+
+CUSTOMER_PROFILE_SQL = """
+WITH o AS (SELECT DISTINCT orderid, customerid, ordered FROM store_orders),
+h AS (SELECT customerid, hour(ordered) AS hour, count(*) AS n FROM o GROUP BY ALL),
+hp AS (SELECT customerid, sum(n) AS n_orders, arg_min(hour, (-n, hour)) AS usual_hour FROM h GROUP BY customerid),
+c AS (SELECT o.customerid, substr(l.sku, 1, 3) AS category, coalesce(sum(l.qty), 0) AS u, count(*) AS nl
+      FROM order_items l JOIN products p ON l.sku = p.sku JOIN o ON l.orderid = o.orderid GROUP BY ALL),
+cp AS (SELECT customerid, sum(nl) AS lines, arg_min(category, (-u, category)) AS favourite_category
+       FROM c GROUP BY customerid)
+SELECT hp.customerid, hp.n_orders, coalesce(cp.lines, 0) / hp.n_orders AS mean_lines_per_order,
+       cp.favourite_category, CAST(hp.usual_hour AS INTEGER) AS usual_hour
+FROM hp LEFT JOIN cp USING (customerid)
+"""
