@@ -196,13 +196,12 @@ def buyers_by_initials(t, initials_: str = "DS", year: int = 2017, category: str
     shuffle.
     """
     products = t.products.where(F.col("sku").contains(category) & F.col("desc").contains(keyword))
-    lines = t.order_items.join(products.select("sku"), "sku", "left_semi")
     orders = t.store_orders.where(
         (F.col("ordered") >= F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
         & (F.col("ordered") < F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))))
     customers = t.customers.where(initials("name") == F.lit(initials_))
     scoped = RetailTables(t.spark, frames={"store_orders": orders, "customers": customers,
-                                            "order_items": lines, "products": products})
+                                            "order_items": t.order_items, "products": products})
     return (sales_lines(scoped, order_cols=("customerid",), customer_cols=("phone",))
             .select("customerid", "phone", "orderid", "sku"))
 
