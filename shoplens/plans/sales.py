@@ -373,9 +373,10 @@ def price_change_history(t) -> DataFrame:
 
     The previous line of a sku comes from month-chunked windows stitched
     by per-chunk last rows, so the best-selling sku is not one task."""
+    # Exact copies of a line sort next to each other with the same price, so
+    # they never make a change row: no de-duplication shuffle is needed.
     lines = (t.order_items.where(F.col("unit_price").isNotNull()).select("orderid", "sku", "unit_price")
-             .join(distinct_orders(t.store_orders, ["ordered"]), "orderid", "inner")
-             .distinct())
+             .join(distinct_orders(t.store_orders, ["ordered"]), "orderid", "inner"))
     prev = with_previous(lines, "sku", month_start("ordered"), ["ordered", "orderid", "unit_price"],
                          ["unit_price"])
     return (prev.where(F.col("prev_unit_price").isNotNull()
