@@ -42,18 +42,24 @@ def repeat_window_buyers(t, terms: DataFrame, sku_contains: str = "BKY",
     whose sku contains ``sku_contains`` (excluded descriptions count here),
     aged at most ``max_age`` on ``as_of``.
 
-    The repeat test is a per-customer count over the early orders (partial
-    aggregation, so a house account never lands whole in one task).
+    Both tests read the same lines (skus containing ``sku_contains``, pushed
+    to the scan), so one pass sums each order's units and flags whether it
+    holds a class product.  One per-customer aggregation then gives the
+    repeat count and the quantity test together; partial aggregation keeps a
+    house account spread over all partitions.
     """
-    early = window_orders(t, sku_contains, desc_lacks, hours)
-    repeaters = (early.groupBy("customerid").agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") >= min_orders).select("customerid"))
-    early = early.join(repeaters, "customerid", "left_semi")
-    qty = (t.order_items.where(F.col("sku").contains(sku_contains))
-           .join(early.select("orderid"), "orderid", "left_semi")
-           .groupBy("orderid").agg(F.sum("qty").alias("_qty"))
-           .where(F.col("_qty") >= min_qty))
-    buyers = early.join(qty, "orderid", "left_semi").select("customerid").distinct()
+    cls = _product_class(t.products, sku_contains, desc_lacks).withColumn("_cls", F.lit(1))
+    per_order = (t.order_items.where(F.col("sku").contains(sku_contains))
+                 .join(cls, "sku", "left")
+                 .groupBy("orderid")
+                 .agg(F.max("_cls").alias("_cls"), zero_if_null(F.sum("qty")).alias("_qty"))
+                 .where(F.col("_cls") == 1))
+    early = distinct_orders(
+        t.store_orders.where((F.hour("ordered") >= hours[0]) & (F.hour("ordered") < hours[1])),
+        ["customerid"]).join(per_order, "orderid", "inner")
+    buyers = (early.groupBy("customerid")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_qty") >= min_qty).alias("_big"))
+              .where((F.col("_n") >= min_orders) & (F.col("_big") > 0)).select("customerid"))
     screened = contains_none(t.customers.select("customerid", "name", "phone", "birthdate"),
                              "name", terms, key=["customerid"])
     aged = screened.withColumn("age", age_on("birthdate", as_of)).where(F.col("age") <= max_age)
