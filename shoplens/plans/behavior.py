@@ -216,7 +216,8 @@ def first_buyers_of_day(t, sku_contains: str = "BKY", desc_lacks: str | None = "
     """
     cls = _product_class(t.products, sku_contains, desc_lacks)
     hit = t.order_items.join(cls, "sku", "left_semi").select("orderid")
-    cands = distinct_orders(t.store_orders, ["customerid", "ordered"]).join(hit, "orderid", "left_semi")
+    # Order copies cannot change a minimum, so orders need no de-duplication.
+    cands = t.store_orders.select("orderid", "customerid", "ordered").join(hit, "orderid", "left_semi")
     firsts = (cands.groupBy(F.to_date("ordered").alias("day"))
               .agg(F.min(F.struct("ordered", "orderid", "customerid")).alias("_f")))
     return (firsts.groupBy(F.col("_f.customerid").alias("customerid"))

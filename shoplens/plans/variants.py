@@ -320,8 +320,9 @@ def shared_shopping_days(t, anchor_id: int, min_days: int = 1) -> DataFrame:
     The anchor's days are a small key set (at most one row per day) that
     meets everyone's (customer, day) pairs in a semi join; counts are then
     a plain aggregation, so no customer pair is ever formed."""
-    days = (distinct_orders(t.store_orders, ["customerid", "ordered"])
-            .select("customerid", F.to_date("ordered").alias("day")).distinct())
+    # Order copies share customer and time, so the distinct days need no
+    # separate de-duplication of orders.
+    days = t.store_orders.select("customerid", F.to_date("ordered").alias("day")).distinct()
     anchor_days = days.where(F.col("customerid") == F.lit(anchor_id)).select("day")
     shared = (days.where(F.col("customerid") != F.lit(anchor_id))
               .join(anchor_days, "day", "left_semi")
