@@ -92,6 +92,11 @@ def buyers_by_initials(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.buyers_by_initials(_t(spark, data_dir), "DS", 2017, "DLI", "Coffee")
 
 
+def birthday_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed on the buyer's birthday."""
+    return identity.birthday_buyers(_t(spark, data_dir))
+
+
 def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer record pairs that look like one person (name and birthdate, or phone)."""
     return identity.duplicate_customer_candidates(_t(spark, data_dir).customers)

@@ -12,7 +12,7 @@ from shoplens.functions.text import (
     city_of, first_name, initials, keypad_number, norm_name, phone_digits, surname,
     trim_space,
 )
-from shoplens.operators.relational import contains_none, expect_one, sales_lines
+from shoplens.operators.relational import contains_none, distinct_orders, expect_one, sales_lines
 from shoplens.session import shared_dir
 from shoplens.sources.tables import RetailTables
 
@@ -328,3 +328,25 @@ def stratified_customer_sample(customers: DataFrame, fraction: float = 0.1,
     cut = base.groupBy("city").agg(F.percentile_approx("_u", fraction, 10_000).alias("_cut"))
     return (base.join(cut, "city", "inner").where(F.col("_u") <= F.col("_cut"))
             .select("customerid", "name", "city", "citystatezip", "birthdate", "phone"))
+
+
+def birthday_buyers(t) -> DataFrame:
+    """Distinct orders placed on the buyer's birthday (same month and day;
+    a 29 February birthday matches only 29 February).  One row per order.
+
+    Orders meet customers on customerid with the month-day test as a join
+    filter, so no customer-order pair outside an equal key is formed."""
+    cust = t.customers.where(F.col("birthdate").isNotNull()).select("customerid", "name", "birthdate")
+    orders = distinct_orders(t.store_orders, ["customerid", "ordered"])
+    return (orders.join(cust, "customerid", "inner")
+            .where((F.month("ordered") == F.month("birthdate"))
+                   & (F.dayofmonth("ordered") == F.dayofmonth("birthdate")))
+            .select("customerid", "name", "birthdate", "orderid", "ordered"))
+
+
+BIRTHDAY_BUYERS_SQL = """
+WITH o AS (SELECT DISTINCT orderid, customerid, ordered FROM store_orders)
+SELECT c.customerid, c.name, c.birthdate, o.orderid, o.ordered
+FROM o JOIN customers c USING (customerid)
+WHERE c.birthdate IS NOT NULL AND month(o.ordered) = month(c.birthdate) AND day(o.ordered) = day(c.birthdate)
+"""

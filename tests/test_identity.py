@@ -150,3 +150,19 @@ def test_stratified_sample_covers_every_large_city(spark, data_root):
         if n >= 50:
             assert 0.05 * n <= per_city.get(city, 0) <= 0.2 * n
     assert sample.select("customerid").distinct().count() == sample.count()
+
+
+def test_birthday_orders_and_leap_days(spark, bundle):
+    from tests.helpers import ts
+    cust = table(spark, "customers", [
+        {"customerid": 1, "name": "Leap Day", "birthdate": d("1980-02-29")},
+        {"customerid": 2, "name": "May Day", "birthdate": d("1990-05-01")},
+        {"customerid": 3, "name": "No Date", "birthdate": None}])
+    orders = table(spark, "store_orders", [
+        {"orderid": 1, "customerid": 1, "ordered": ts("2021-02-28 10:00:00"), "items": 1},
+        {"orderid": 2, "customerid": 1, "ordered": ts("2020-02-29 23:59:59"), "items": 1},
+        {"orderid": 3, "customerid": 2, "ordered": ts("2022-05-01 00:00:00"), "items": 1},
+        {"orderid": 3, "customerid": 2, "ordered": ts("2022-05-01 00:00:00"), "items": 1},
+        {"orderid": 4, "customerid": 3, "ordered": ts("2022-05-01 00:00:00"), "items": 1}])
+    got = rows(identity.birthday_buyers(bundle(customers=cust, store_orders=orders)), "customerid", "orderid")
+    assert got == [(1, 2), (2, 3)]
