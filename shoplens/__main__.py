@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="analysis to run")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[*]")
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = create_session(app_name=f"shoplens-{args.job}", master=args.master)
     result = catalogue[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

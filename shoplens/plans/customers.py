@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.sources.customer_csv import ingest_customer_csv, label_customer_lines, typed_customer_rows
 from shoplens.sources.tables import CUSTOMER_COLUMNS
-from shoplens.session import output_root
+from shoplens.session import run_output
 
 VALUE_COLUMNS = [c for c in CUSTOMER_COLUMNS if c != "customerid"]
 
@@ -43,13 +43,13 @@ def merge_customers(customers: DataFrame, updates: DataFrame) -> DataFrame:
 
 def customer_csv_ingest(t, out_dir: str | None = None) -> DataFrame:
     """Parse the update lines, write typed rows and quarantine, return typed rows."""
-    root = out_dir or f"{output_root(t.spark)}/customer_updates"
+    root = out_dir or run_output(t.spark, "customer_updates")
     return ingest_customer_csv(t.customer_csv_lines, f"{root}/typed", f"{root}/quarantine")
 
 
 def customer_upsert(t, out_path: str | None = None) -> DataFrame:
     """Merge the valid update rows into customers, write and return the table."""
-    path = out_path or f"{output_root(t.spark)}/customers_merged"
+    path = out_path or run_output(t.spark, "customers_merged")
     updates = typed_customer_rows(label_customer_lines(t.customer_csv_lines))
-    merge_customers(t.customers, updates).write.mode("overwrite").parquet(path)
+    merge_customers(t.customers, updates).write.mode("errorifexists").parquet(path)
     return t.spark.read.parquet(path)

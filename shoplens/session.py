@@ -66,6 +66,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def run_output(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's ``name`` table below :func:`output_root`.
+
+    Every run writes somewhere new, so no earlier result is ever replaced."""
+    return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
 def output_root(spark: SparkSession) -> str:
     """Where table-writing jobs put their tables when no path is given.
 
@@ -84,4 +91,4 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["DEFAULT_CONF", "create_session", "shared_dir", "job_dir",
-           "output_root", "local_path"]
+           "output_root", "run_output", "local_path"]

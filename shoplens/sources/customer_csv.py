@@ -90,9 +90,9 @@ def quarantined_lines(labelled: DataFrame) -> DataFrame:
 
 
 def ingest_customer_csv(lines: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
-    """Parse, write the typed table and the quarantine table, and return the
-    typed rows as written."""
+    """Parse, write the typed table and the quarantine table (both new
+    paths), and return the typed rows as written."""
     labelled = label_customer_lines(lines)
-    typed_customer_rows(labelled).write.mode("overwrite").parquet(typed_path)
-    quarantined_lines(labelled).write.mode("overwrite").parquet(quarantine_path)
+    typed_customer_rows(labelled).write.mode("errorifexists").parquet(typed_path)
+    quarantined_lines(labelled).write.mode("errorifexists").parquet(quarantine_path)
     return lines.sparkSession.read.parquet(typed_path)

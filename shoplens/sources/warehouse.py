@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from shoplens.operators.relational import distinct_orders
-from shoplens.session import output_root
+from shoplens.session import run_output
 from shoplens.sources.tables import RetailTables
 
 
@@ -23,16 +23,17 @@ def write_bucketed_tables(t: RetailTables, root: str | None = None, buckets: int
     return a bundle reading them (customers and products are passed through).
 
     ``buckets`` defaults to ``spark.sql.shuffle.partitions``; choose it so a
-    bucket of lines is a comfortable task (for example 128-256 MB).
+    bucket of lines is a comfortable task (for example 128-256 MB).  Existing
+    tables or folders are never replaced: the write fails instead.
     """
     spark: SparkSession = t.spark
-    root = (root or f"{output_root(spark)}/bucketed").rstrip("/")
+    root = (root or run_output(spark, "bucketed")).rstrip("/")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     layouts = {"store_orders": distinct_orders(t.store_orders), "order_items": t.order_items}
     frames = {}
     for name, df in layouts.items():
         table = f"{prefix}{name}"
-        (df.write.bucketBy(n, "orderid").sortBy("orderid").mode("overwrite")
+        (df.write.bucketBy(n, "orderid").sortBy("orderid").mode("errorifexists")
          .option("path", f"{root}/{name}").saveAsTable(table))
         frames[name] = spark.table(table)
     for name in ("customers", "products", "name_terms", "customer_csv_lines"):

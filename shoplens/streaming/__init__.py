@@ -1,7 +1,8 @@
 """Structured Streaming jobs with restartable, exactly-once results.
 
 Sinks are either Spark's file sink (exactly-once through its commit log) or
-``foreachBatch`` writers that overwrite one folder per micro-batch id, so a
-batch replayed after a failure replaces its own output instead of adding
-to it.  Progress lives in each query's checkpoint folder.
+append-only ``foreachBatch`` writers: each attempt at a micro-batch writes
+its own folders and then a commit marker, and readers use one committed
+attempt per batch, so a batch replayed after a failure neither duplicates
+nor removes anything.  Progress lives in each query's checkpoint folder.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from shoplens.plans.customers import merge_customers
 from shoplens.sources.customer_csv import label_customer_lines, quarantined_lines, typed_customer_rows
 from shoplens.sources.tables import CUSTOMER_COLUMNS, SCHEMAS
-from shoplens.streaming.common import read_batches, run_available, write_batch
+from shoplens.streaming.common import BatchOutput, read_batches, run_available
 
 _TYPED = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
                        *SCHEMAS["customers"].fields])
@@ -42,11 +42,14 @@ def customer_csv_stream_upsert(spark: SparkSession, folder: str, customers: Data
 
     def write(batch: DataFrame, batch_id: int) -> None:
         labelled = label_customer_lines(csv_file_lines(batch)).persist()
-        write_batch(quarantined_lines(labelled), f"{table}/quarantine", batch_id)
-        write_batch(typed_customer_rows(labelled), f"{table}/updates", batch_id)
+        typed = typed_customer_rows(labelled)
+        out = BatchOutput(spark, table, batch_id)
+        out.write("quarantine", quarantined_lines(labelled))
+        out.write("updates", typed)
+        earlier = read_batches(spark, table, "updates", _TYPED, batch_id).drop("batch_id")
+        out.write("snapshots", merge_customers(customers, earlier.unionByName(typed)).drop("source"))
+        out.commit()
         labelled.unpersist()
-        updates = read_batches(spark, f"{table}/updates", _TYPED, batch_id + 1).drop("batch_id")
-        write_batch(merge_customers(customers, updates).drop("source"), f"{table}/snapshots", batch_id)
 
     run_available(files.writeStream.foreachBatch(write), checkpoint)
     return latest_snapshot(spark, table)
@@ -54,7 +57,7 @@ def customer_csv_stream_upsert(spark: SparkSession, folder: str, customers: Data
 
 def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The customers table as of the last processed batch."""
-    snaps = read_batches(spark, f"{table}/snapshots", SCHEMAS["customers"])
+    snaps = read_batches(spark, table, "snapshots", SCHEMAS["customers"])
     # One number, read from the partition column alone; as a literal it lets
     # the scan skip every older snapshot folder.
     last = snaps.select(F.max("batch_id")).first()[0]

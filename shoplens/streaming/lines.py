@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.text import category_of
 from shoplens.sources.tables import SCHEMAS
-from shoplens.streaming.common import BATCH_COL, read_batches, run_available, watch_path, write_batch
+from shoplens.streaming.common import BATCH_COL, BatchOutput, read_batches, run_available, watch_path
 
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,19 +98,21 @@ def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_so
         # One state entry per matched order: repeats and extra pastry lines
         # never reach the sink twice.
         .dropDuplicates(["orderid"]))
-    matched_schema = T.StructType([*_MATCHED.fields, T.StructField("bucket", T.IntegerType())])
+    bucket_field = T.StructField("bucket", T.IntegerType())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch.withColumn("bucket", F.pmod(F.xxhash64("customerid"), F.lit(CUSTOMER_BUCKETS)).cast("int"))
         new = new.persist()
-        new.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/matched/{BATCH_COL}={batch_id}")
+        out = BatchOutput(spark, table, batch_id)
+        out.write("matched", new, partition_by=("bucket",))
         # At most CUSTOMER_BUCKETS values; as literals they prune the folders read.
         touched_buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
-        matched = (read_batches(spark, f"{table}/matched", matched_schema, batch_id + 1)
-                   .where(F.col("bucket").isin(touched_buckets)))
+        earlier = (read_batches(spark, table, "matched", _MATCHED, batch_id, extra_partitions=(bucket_field,))
+                   .where(F.col("bucket").isin(touched_buckets)).select(*_MATCHED.fieldNames()))
         touched = new.select("customerid").distinct()
-        alerts = second_order_alerts(matched.join(touched, "customerid", "left_semi"), min_orders)
-        write_batch(alerts, f"{table}/alerts", batch_id)
+        matched = earlier.unionByName(new.select(*_MATCHED.fieldNames())).join(touched, "customerid", "left_semi")
+        out.write("alerts", second_order_alerts(matched, min_orders))
+        out.commit()
         new.unpersist()
 
     run_available(joined.writeStream.foreachBatch(write), checkpoint)
@@ -119,6 +121,6 @@ def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_so
 
 def latest_alerts(spark: SparkSession, table: str) -> DataFrame:
     """Each customer's most recent alert."""
-    alerts = read_batches(spark, f"{table}/alerts", _ALERT)
+    alerts = read_batches(spark, table, "alerts", _ALERT)
     return (alerts.groupBy("customerid").agg(F.max_by(F.struct("n_orders", "first_alert"), BATCH_COL).alias("_a"))
             .select("customerid", "_a.n_orders", "_a.first_alert"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.dates import epoch_seconds, hour_start, ntz_literal
 from shoplens.sources.tables import SCHEMAS
-from shoplens.streaming.common import BATCH_COL, read_batches, run_available, watch_path, write_batch
+from shoplens.streaming.common import BATCH_COL, BatchOutput, read_batches, run_available, watch_path
 
 
 def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,7 +60,9 @@ def hourly_order_counts_stream(spark: SparkSession, source: str, table: str, che
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.groupBy(hour_start("ordered").alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("n_orders")))
-        write_batch(counts, table, batch_id)
+        out = BatchOutput(spark, table, batch_id)
+        out.write("counts", counts)
+        out.commit()
 
     writer = order_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write)
     run_available(writer, checkpoint)
@@ -69,7 +71,7 @@ def hourly_order_counts_stream(spark: SparkSession, source: str, table: str, che
 
 def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current hourly counts from the per-batch folders."""
-    return (read_batches(spark, table, _HOURLY).groupBy("window_start")
+    return (read_batches(spark, table, "counts", _HOURLY).groupBy("window_start")
             .agg(F.sum("n_orders").cast("bigint").alias("n_orders")))
 
 
@@ -94,8 +96,8 @@ def current_sessions(spark: SparkSession, table: str, before: int | None = None,
     ``ending_from`` (a wall-clock timestamp) keeps only sessions ending at or
     after it; the filter reaches the Parquet scan, so log files holding only
     older sessions are skipped from their footers."""
-    added = read_batches(spark, f"{table}/added", _SESSION, before).withColumnRenamed(BATCH_COL, "origin")
-    retired = read_batches(spark, f"{table}/retired", _RETIRED, before).drop(BATCH_COL)
+    added = read_batches(spark, table, "added", _SESSION, before).withColumnRenamed(BATCH_COL, "origin")
+    retired = read_batches(spark, table, "retired", _RETIRED, before).drop(BATCH_COL)
     if ending_from is not None:
         added = added.where(F.col("session_end") >= ntz_literal(ending_from))
         retired = retired.where(F.col("session_end") >= ntz_literal(ending_from))
@@ -145,13 +147,13 @@ _EPOCH = dt.datetime(1970, 1, 1)
 
 def session_frontier(spark: SparkSession, table: str, before: int | None = None):
     """Epoch seconds before which sessions are final (None before any batch)."""
-    seen = read_batches(spark, f"{table}/frontier", _FRONTIER, before)
+    seen = read_batches(spark, table, "frontier", _FRONTIER, before)
     return seen.select(F.max("frontier")).first()[0]
 
 
 def final_sessions(spark: SparkSession, table: str) -> DataFrame:
     """Sessions written once they could no longer change."""
-    return read_batches(spark, f"{table}/final", _SESSION).drop(BATCH_COL)
+    return read_batches(spark, table, "final", _SESSION).drop(BATCH_COL)
 
 
 def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -164,7 +166,8 @@ def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoi
     created and the keys of the sessions its orders merged away, both in
     their own batch folder.  Live sessions are the created ones not yet
     retired, so late orders merge or split nothing incorrectly and a
-    replayed batch rewrites exactly its own folders.
+    replayed batch writes a fresh attempt that readers use instead of the
+    unfinished one.
 
     A session is final once its end lies more than ``max_late_hours`` plus
     the gap before the stream's present, taken as the median order time of
@@ -178,26 +181,38 @@ def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoi
     def write(batch: DataFrame, batch_id: int) -> None:
         new_orders = batch.select("customerid", "orderid", "ordered").persist()
         earliest = new_orders.select(F.min("ordered")).first()[0]
+        out = BatchOutput(spark, table, batch_id)
         if earliest is None:
             new_orders.unpersist()
+            out.commit()
             return
         # A new order at t can only touch sessions ending at t - gap or later.
         reach = earliest - dt.timedelta(seconds=gap)
         candidates = current_sessions(spark, table, batch_id, ending_from=reach)
         merged, retired = merge_into_sessions(candidates, new_orders, gap)
-        write_batch(retired, f"{table}/retired", batch_id)
-        write_batch(merged, f"{table}/added", batch_id)
+        merged = merged.withColumn("origin", F.lit(batch_id).cast("bigint")).persist()
+        retired = retired.persist()
+        out.write("retired", retired)
+        out.write("added", merged.drop("origin"))
         before = session_frontier(spark, table, batch_id)
         middle = new_orders.select(F.percentile_approx(epoch_seconds("ordered"), 0.5, 10_000)).first()[0]
-        new_orders.unpersist()
         frontier = int(middle) - max_late_hours * 3600 - gap
         if before is not None:
             frontier = max(frontier, before)
         since = None if before is None else _EPOCH + dt.timedelta(seconds=before)
-        live = current_sessions(spark, table, batch_id + 1, ending_from=since)
-        newly = live.where(epoch_seconds("session_end") < frontier)
-        write_batch(newly.drop("origin"), f"{table}/final", batch_id)
-        write_batch(spark.createDataFrame([(frontier,)], _FRONTIER), f"{table}/frontier", batch_id)
+        # Live sessions after this batch: the earlier ones it did not retire,
+        # plus the ones it created (this attempt is not committed yet).
+        live = (current_sessions(spark, table, batch_id, ending_from=since)
+                .join(retired.select("customerid", "session_start", "origin"),
+                      ["customerid", "session_start", "origin"], "left_anti")
+                .unionByName(merged))
+        if since is not None:
+            live = live.where(F.col("session_end") >= ntz_literal(since))
+        out.write("final", live.where(epoch_seconds("session_end") < frontier).drop("origin"))
+        out.write("frontier", spark.createDataFrame([(frontier,)], _FRONTIER))
+        out.commit()
+        for df in (new_orders, merged, retired):
+            df.unpersist()
 
     writer = order_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write)
     run_available(writer, checkpoint)
