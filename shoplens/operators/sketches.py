@@ -55,7 +55,8 @@ def misra_gries(df: DataFrame, col: str, counters: int = 4000) -> DataFrame:
     # Summing the partition summaries keeps the bound: each partition
     # undercounts by at most its rows / (counters + 1), so the sum undercounts
     # by at most rows / (counters + 1).  No global re-pruning is needed.
-    total = parts.select(F.sum("rows")).scalar()
+    # Counted on the JVM side, so the pandas pass runs only once.
+    total = df.select(F.count(F.lit(1))).scalar()
     merged = (parts.where(F.col("value").isNotNull()).groupBy("value")
               .agg(F.sum("count").alias("count")))
     return merged.select("value", "count", total.alias("rows"))
