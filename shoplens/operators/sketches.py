@@ -28,8 +28,7 @@ def misra_gries(df: DataFrame, col: str, counters: int = 4000) -> DataFrame:
     input rows.
     """
     schema = T.StructType([T.StructField("value", T.StringType()),
-                           T.StructField("count", T.LongType()),
-                           T.StructField("rows", T.LongType())])
+                           T.StructField("count", T.LongType())])
 
     def prune(counts: pd.Series) -> pd.Series:
         if len(counts) <= counters:
@@ -40,23 +39,15 @@ def misra_gries(df: DataFrame, col: str, counters: int = 4000) -> DataFrame:
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
-            values = batch[col].astype(object).where(batch[col].notna(), None)
-            rows += len(values)
-            counts = values.dropna().value_counts()
+            counts = batch[col].dropna().value_counts()
             summary = prune(summary.add(counts, fill_value=0).astype("int64"))
-        out = pd.DataFrame({"value": summary.index.astype(object), "count": summary.values.astype("int64")})
-        out["rows"] = 0
-        yield pd.concat([out, pd.DataFrame({"value": [None], "count": [0], "rows": [rows]})],
-                        ignore_index=True)
+        yield pd.DataFrame({"value": summary.index.astype(object), "count": summary.values.astype("int64")})
 
     parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(summarise, schema)
     # Summing the partition summaries keeps the bound: each partition
     # undercounts by at most its rows / (counters + 1), so the sum undercounts
     # by at most rows / (counters + 1).  No global re-pruning is needed.
-    # Counted on the JVM side, so the pandas pass runs only once.
     total = df.select(F.count(F.lit(1))).scalar()
-    merged = (parts.where(F.col("value").isNotNull()).groupBy("value")
-              .agg(F.sum("count").alias("count")))
+    merged = parts.groupBy("value").agg(F.sum("count").alias("count"))
     return merged.select("value", "count", total.alias("rows"))
