@@ -82,6 +82,7 @@ def test_csv_tables_with_prefix_keep_wall_clock_times(spark, tmp_path):
     from shoplens.plans.orders import order_hour_heatmap
     folder = tmp_path / "csv"
     folder.mkdir()
+    # A made-up order placed inside the daylight-saving gap, for the test.
     (folder / "shop_store_orders.csv").write_text(
         "total,items,shipped,ordered,customerid,orderid\n"
         "1.50,1,,2017-03-12 02:30:00,7,1\n", encoding="utf-8")
