@@ -114,15 +114,14 @@ def top_segment_buyers(t, sku_prefix: str = "PET", keywords: Sequence[str] = ("S
     joining segment lines back to the whole history, which would grow with
     the square of a customer's purchases.
     """
-    seg = t.products.where(F.col("sku").startswith(sku_prefix))
+    in_segment = F.col("sku").startswith(sku_prefix)
     for word in keywords:
-        seg = seg.where(F.col("desc").contains(word))
-    seg = seg.select("sku", F.lit(True).alias("_seg"))
-    lines = (catalogued_lines(t.order_items, t.products)
-             .join(seg, "sku", "left")
+        in_segment = in_segment & F.col("desc").contains(word)
+    flagged = t.products.select("sku", in_segment.alias("_seg"))
+    lines = (catalogued_lines(t.order_items, flagged, ["_seg"])
              .join(distinct_orders(t.store_orders, ["customerid"]), "orderid", "inner"))
     per = (lines.groupBy("customerid")
-           .agg(F.count_if(F.col("_seg").isNotNull()).alias("m"),
+           .agg(F.count_if(F.col("_seg")).alias("m"),
                 F.sum(zero_if_null(F.col("qty"))).alias("q"))
            .where(F.col("m") > 0))
     score = (F.col("m") * F.col("q")) if weighted else F.col("q")
