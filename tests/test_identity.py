@@ -166,3 +166,16 @@ def test_birthday_orders_and_leap_days(spark, bundle):
         {"orderid": 4, "customerid": 3, "ordered": ts("2022-05-01 00:00:00"), "items": 1}])
     got = rows(identity.birthday_buyers(bundle(customers=cust, store_orders=orders)), "customerid", "orderid")
     assert got == [(1, 2), (2, 3)]
+
+
+def test_households_converge_on_a_long_chain(spark):
+    # A made-up chain: i and i+1 share a phone when i is even, an address when odd.
+    rows_ = []
+    for i in range(60):
+        phone = f"212-555-{(i // 2) * 2:04d}" if i % 2 == 0 else f"212-555-{((i - 1) // 2) * 2:04d}"
+        addr = f"{(i + 1) // 2} Chain St"
+        rows_.append({"customerid": 1000 - i, "phone": phone, "address": addr, "citystatezip": "X"})
+    cust = table(spark, "customers", rows_)
+    got = identity.household_groups(cust).collect()
+    assert len(got) == 60
+    assert {(r.household_id, r.size) for r in got} == {(941, 60)}
