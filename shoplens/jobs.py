@@ -329,6 +329,11 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.repeat_purchase_gaps(_t(spark, data_dir))
 
 
+def lapsed_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who ordered every month for half a year, then stopped for three months or more."""
+    return orders.lapsed_regulars(_t(spark, data_dir), steady_months=6, gap_months=3)
+
+
 def order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders grouped into sessions split by 30-minute gaps."""
     return orders.order_sessions(_t(spark, data_dir), gap_minutes=30)
