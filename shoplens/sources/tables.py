@@ -185,3 +185,11 @@ def table_load_report(tables: RetailTables, names: Iterable[str] | None = None)
     for p in parts[1:]:
         report = report.unionByName(p)
     return report
+
+
+RETAIL_TABLE_LOAD_SQL = """
+SELECT 'customers' AS table_name, 9 AS n_columns, count(*) AS n_rows FROM customers
+UNION ALL SELECT 'store_orders', 6, count(*) FROM store_orders
+UNION ALL SELECT 'order_items', 4, count(*) FROM order_items
+UNION ALL SELECT 'products', 4, count(*) FROM products
+"""

@@ -32,6 +32,17 @@ def test_quarantine_tables_partition_the_input(spark, data_root, tmp_path, odd_d
         "unknown_order", "unknown_sku", "bad_qty", "null_price", "repeat"}
 
 
+def test_table_load_report_matches_sql(spark, data_root):
+    import duckdb
+    from shoplens.sources.tables import RETAIL_TABLE_LOAD_SQL
+    folder = data_root / "sf0.001"
+    con = duckdb.connect()
+    for name in ("customers", "store_orders", "order_items", "products"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    got = sorted(tuple(r) for r in jobs.retail_table_load(spark, str(folder)).collect())
+    assert got == sorted(con.execute(RETAIL_TABLE_LOAD_SQL).fetchall())
+
+
 def test_table_load_report(spark, data_root):
     report = {r.table_name: (r.n_columns, r.n_rows) for r in
               jobs.retail_table_load(spark, str(data_root / "sf0.001")).collect()}
