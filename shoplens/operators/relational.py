@@ -1,9 +1,10 @@
 """Relational building blocks: distinct orders, sales lines, checks, top-k.
 
 Joins are written without strategy hints unless one side is bounded by
-construction (k rows, one anchor row, a partition-count table).  Spark's
-size-checked automatic broadcast handles the product catalogue and falls
-back to a sort-merge join when a side is too large.
+construction (k rows, one anchor row, a partition-count table) or checked
+by a count (the term list).  Spark's size-checked automatic broadcast
+handles the product catalogue and falls back to a sort-merge join when a
+side is too large.
 """
 
 from __future__ import annotations
