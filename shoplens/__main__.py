@@ -2,6 +2,7 @@
 
     python -m shoplens below_cost_buyers /data/retail --show 5
     python -m shoplens customer_rfm /data/retail --out /data/reports/rfm
+    python -m shoplens household_groups /data/retail --conf spark.checkpoint.dir=/shared/ckpt
     python -m shoplens --list
 """
 
@@ -34,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[*]")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="extra Spark setting, e.g. spark.checkpoint.dir=/shared/checkpoints (repeatable)")
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
     args = parser.parse_args(argv)
     catalogue = available()
@@ -43,7 +46,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in catalogue or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
-    spark = create_session(app_name=f"shoplens-{args.job}", master=args.master)
+    conf = {}
+    for item in args.conf:
+        key, sep, value = item.partition("=")
+        if not sep:
+            parser.error(f"--conf expects KEY=VALUE, got {item!r}")
+        conf[key.strip()] = value.strip()
+    spark = create_session(app_name=f"shoplens-{args.job}", master=args.master, conf=conf)
     result = catalogue[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
