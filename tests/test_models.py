@@ -55,3 +55,14 @@ def test_price_anomalies_are_far_from_the_median(spark, folder):
     out = jobs.price_anomaly_detection(spark, folder)
     assert out.count() > 0
     assert out.where(F.col("score") <= 5.0).count() == 0
+
+
+def test_price_anomalies_catch_below_cost_sales(spark, folder):
+    # Clearance lines sold below wholesale cost are the clearest pricing anomalies.
+    t = load_tables(spark, folder, [])
+    flagged = jobs.price_anomaly_detection(spark, folder).select("orderid", "sku", "unit_price").distinct()
+    below = (t.order_items.join(t.products.select("sku", "wholesale_cost"), "sku")
+             .where(F.col("unit_price") < F.col("wholesale_cost")).select("orderid", "sku", "unit_price").distinct())
+    hits = flagged.join(below, ["orderid", "sku", "unit_price"]).count()
+    assert hits / below.count() >= 0.8
+    assert hits / flagged.count() >= 0.6
