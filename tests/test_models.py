@@ -66,3 +66,32 @@ def test_price_anomalies_catch_below_cost_sales(spark, folder):
     hits = flagged.join(below, ["orderid", "sku", "unit_price"]).count()
     assert hits / below.count() >= 0.8
     assert hits / flagged.count() >= 0.6
+
+
+def test_recommendations_hold_up_on_held_out_purchases(spark, folder):
+    from pyspark.sql import Window
+    from shoplens.plans import models
+    from shoplens.sources.tables import RetailTables
+    t = load_tables(spark, folder, [])
+    cut = F.lit("2023-01-01 00:00:00").cast("timestamp_ntz")
+    train = RetailTables(spark, frames={"store_orders": t.store_orders.where(F.col("ordered") < cut),
+                                        "order_items": t.order_items, "products": t.products})
+    orders = t.store_orders.select("orderid", "customerid", "ordered").dropDuplicates(["orderid"])
+    bought = catalogued_lines(t.order_items, t.products).join(orders, "orderid")
+    before = bought.where(F.col("ordered") < cut).select("customerid", "sku").distinct()
+    after = (bought.where(F.col("ordered") >= cut).select("customerid", "sku").distinct()
+             .join(before, ["customerid", "sku"], "left_anti"))
+    recs = models.product_recommendations(train, k=5)
+    users = after.select("customerid").distinct().join(recs.select("customerid").distinct(), "customerid", "left_semi")
+
+    def hit_rate(r):
+        hits = r.join(after, ["customerid", "sku"]).select("customerid").distinct()
+        return hits.join(users, "customerid", "left_semi").count() / users.count()
+
+    # Baseline: each user's five most popular products they had not bought yet.
+    top = [r.sku for r in before.groupBy("sku").count().orderBy(F.desc("count"), "sku").limit(40).collect()]
+    popular = (users.select("customerid", F.posexplode(F.array(*[F.lit(s) for s in top])).alias("pos", "sku"))
+               .join(before, ["customerid", "sku"], "left_anti")
+               .withColumn("rank", F.row_number().over(Window.partitionBy("customerid").orderBy("pos")))
+               .where("rank <= 5"))
+    assert hit_rate(recs) >= 0.9 * hit_rate(popular)
