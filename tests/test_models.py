@@ -95,3 +95,15 @@ def test_recommendations_hold_up_on_held_out_purchases(spark, folder):
                .withColumn("rank", F.row_number().over(Window.partitionBy("customerid").orderBy("pos")))
                .where("rank <= 5"))
     assert hit_rate(recs) >= 0.9 * hit_rate(popular)
+
+
+def test_segments_are_separated(spark, folder):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    seg = jobs.customer_segments(spark, folder)
+    shares = [c for c in seg.columns if c.startswith("share_")]
+    logged = seg.select("segment", *shares, F.log1p("recency_days").alias("r"), F.log1p("n_orders").alias("f"),
+                        (F.signum("spend") * F.log1p(F.abs("spend"))).alias("m"))
+    raw = VectorAssembler(inputCols=["r", "f", "m", *shares], outputCol="raw").transform(logged)
+    feats = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(raw).transform(raw)
+    assert ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(feats) >= 0.2
