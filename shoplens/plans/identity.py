@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import age_on, in_month_day_window
+from shoplens.functions.dates import age_on, in_month_day_window, ntz_literal
 from shoplens.functions.text import (
     city_of, first_name, initials, keypad_number, norm_name, phone_digits, surname,
     trim_space,
@@ -196,9 +197,8 @@ def buyers_by_initials(t, initials_: str = "DS", year: int = 2017, category: str
     shuffle.
     """
     products = t.products.where(F.col("sku").contains(category) & F.col("desc").contains(keyword))
-    orders = t.store_orders.where(
-        (F.col("ordered") >= F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
-        & (F.col("ordered") < F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))))
+    orders = t.store_orders.where((F.col("ordered") >= ntz_literal(dt.datetime(year, 1, 1)))
+                                  & (F.col("ordered") < ntz_literal(dt.datetime(year + 1, 1, 1))))
     customers = t.customers.where(initials("name") == F.lit(initials_))
     scoped = RetailTables(t.spark, frames={"store_orders": orders, "customers": customers,
                                             "order_items": t.order_items, "products": products})
