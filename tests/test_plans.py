@@ -17,7 +17,8 @@ BATCH = [
     "same_day_co_shoppers", "duplicate_customer_candidates", "shipping_delay_monthly",
     "late_shipments", "order_hour_heatmap", "first_purchase_cohorts", "age_band_category_sales",
     "top_products_per_city", "running_customer_spend", "category_year_pivot", "sales_rollup",
-    "price_change_history", "unmatched_skus", "stratified_customer_sample",
+    "price_change_history", "unmatched_skus", "stratified_customer_sample", "collection_progress",
+    "shared_shopping_days", "customer_profile", "birthday_buyers", "lapsed_regulars", "retail_table_load",
 ]
 
 
