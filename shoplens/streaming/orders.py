@@ -156,6 +156,15 @@ def final_sessions(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, "final", _SESSION).drop(BATCH_COL)
 
 
+_VIOLATION = T.StructType([f for f in _RETIRED.fields if f.name != "origin"])
+
+
+def lateness_violations(spark: SparkSession, table: str) -> DataFrame:
+    """Final sessions that a later batch still changed (with the batch id):
+    empty while rows respect the lateness bound."""
+    return read_batches(spark, table, "violations", _VIOLATION)
+
+
 def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoint: str,
                           gap_minutes: int = 30, max_late_hours: int = 96,
                           max_files_per_trigger: int | None = None) -> DataFrame:
@@ -173,8 +182,10 @@ def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoi
     the gap before the stream's present, taken as the median order time of
     a micro-batch: early copies of far-future orders are too few to move a
     median, while a maximum would jump years ahead.  Each batch writes the
-    sessions that became final in it to ``final``, once.  The returned live
-    sessions equal the batch sessionisation after the whole stream.
+    sessions that became final in it to ``final``, once, and records in
+    ``violations`` any final session a later batch still changed (rows later
+    than the bound).  The returned live sessions equal the batch
+    sessionisation after the whole stream either way.
     """
     gap = gap_minutes * 60
 
@@ -195,6 +206,10 @@ def stream_order_sessions(spark: SparkSession, source: str, table: str, checkpoi
         out.write("retired", retired)
         out.write("added", merged.drop("origin"))
         before = session_frontier(spark, table, batch_id)
+        if before is not None:
+            # Sessions already written as final that this batch changed: rows
+            # arrived later than the lateness bound promises.
+            out.write("violations", retired.where(epoch_seconds("session_end") < before).drop("origin"))
         middle = new_orders.select(F.percentile_approx(epoch_seconds("ordered"), 0.5, 10_000)).first()[0]
         frontier = int(middle) - max_late_hours * 3600 - gap
         if before is not None:
