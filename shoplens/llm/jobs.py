@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, idfile, packing
+from shoplens.llm import bpe, idfile, packing, quality, secrets, urls
 from shoplens.llm.tokens import vocabulary_path
 from shoplens.session import job_dir
 
@@ -56,3 +56,41 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", id_count("ids").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all documents by the base rule and by rules learned from the labels."""
+    judged, _ = quality.judge_documents(read_table(spark, data_dir, "documents"),
+                                        read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept")
+
+
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
+def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's url.  The number in its path names the labelled document."""
+    pages = read_table(spark, data_dir, "pages")
+    article = F.regexp_extract(urls.path_of(F.col("url")), r"/([0-9]{1,18})(\D|$)", 1)
+    labels = pages.select("page_id", article.try_cast("bigint").alias("doc_id"))
+    good = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    return urls.judge_urls(pages, labels.join(good, "doc_id").drop("doc_id"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find secrets in all documents; counts and a digest cover the base rules."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    base = F.filter("secrets", lambda x: x["order"] < len(secrets.BASE_RULES))
+    counts = [F.size(F.filter("secrets", lambda x, k=rule.kind: x["kind"] == k)).cast("long")
+              .alias(f"n_{rule.kind}") for rule in secrets.BASE_RULES]
+    return found.select("doc_id", *counts,
+                        F.sha2(secrets.span_list(base).cast("binary"), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("secrets")).alias("spans"))
