@@ -89,8 +89,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find secrets in all documents; counts and a digest cover the base rules."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
     base = F.filter("secrets", lambda x: x["order"] < len(secrets.BASE_RULES))
-    counts = [F.size(F.filter("secrets", lambda x, k=rule.kind: x["kind"] == k)).cast("long")
-              .alias(f"n_{rule.kind}") for rule in secrets.BASE_RULES]
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(rule.kind) for rule in secrets.BASE_RULES]
     return found.select("doc_id", *counts,
                         F.sha2(secrets.span_list(base).cast("binary"), 256).alias("base_sha256"),
                         secrets.span_list(F.col("secrets")).alias("spans"))
