@@ -13,8 +13,8 @@ from shoplens.functions.text import (
     city_of, first_name, initials, keypad_number, norm_name, phone_digits, surname,
     trim_space,
 )
+from shoplens.operators.graph import connected_components
 from shoplens.operators.relational import contains_none, distinct_orders, expect_one, sales_lines
-from shoplens.session import shared_dir
 from shoplens.sources.tables import RetailTables
 
 
@@ -268,50 +268,26 @@ FROM p GROUP BY customer_a, customer_b
 """
 
 
-def household_groups(customers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def household_groups(customers: DataFrame) -> DataFrame:
     """Households: connected groups of customers linked by a shared ten-digit
     phone or a shared (address, citystatezip) after lower-casing and trimming.
 
-    Customers and link keys form a bipartite graph; every customer starts
-    with its own id as label and repeatedly takes the smallest label among
-    the customers sharing any of its keys, with pointer jumping
-    (label of the label) to shorten long chains.  No pair of customers is
-    materialised: a key group is reduced to its minimum label.  Each round
-    is checkpointed to the shared folder to keep lineage short, and the loop
-    stops when no label changes.
+    Every customer is linked to the smallest customerid that shares one of its
+    keys, so a key adds one edge per member and no pair of customers is
+    materialised.  Links then join over any number of steps.
     """
-    spark = customers.sparkSession
-    shared_dir(spark)
     addr = F.concat(F.lit("a:"), F.lower(trim_space("address")), F.lit("\u0001"),
                     F.lower(trim_space("citystatezip")))
     phone = F.concat(F.lit("p:"), phone_digits("phone"))
     member = (customers.select("customerid", F.explode(F.array(phone, addr)).alias("key"))
               .where(F.col("key").isNotNull()).distinct())
     # Keys held by one customer link nobody.
-    shared_keys = (member.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-                   .where(F.col("_n") > 1).select("key"))
-    member = member.join(shared_keys, "key", "left_semi").checkpoint(eager=True)
-    labels = member.select("customerid").distinct().withColumn("label", F.col("customerid"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = (member.join(labels, "customerid").groupBy("key")
-                   .agg(F.min("label").alias("label")))
-        stepped = (member.join(key_min, "key").groupBy("customerid")
-                   .agg(F.min("label").alias("label")))
-        hop = stepped.select(F.col("customerid").alias("label"), F.col("label").alias("hop"))
-        jumped = (stepped.join(hop, "label", "left")
-                  .select("customerid", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "customerid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("household labelling did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select("customerid", F.col("label").alias("household_id"), "size"))
+    first = (member.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("customerid").alias("b"))
+             .where(F.col("_n") > 1).select("key", "b"))
+    labels = connected_components(member.join(first, "key").select(F.col("customerid").alias("a"), "b"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (labels.join(sizes, "component")
+            .select(F.col("node").alias("customerid"), F.col("component").alias("household_id"), "size"))
 
 
 def stratified_customer_sample(customers: DataFrame, fraction: float = 0.1,
