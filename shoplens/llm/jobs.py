@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, idfile, packing, quality, secrets, urls
+from shoplens.llm import bpe, idfile, near, packing, quality, secrets, urls
 from shoplens.llm.tokens import vocabulary_path
 from shoplens.session import job_dir
 
@@ -97,3 +97,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(secrets.span_list(base).cast("binary"), 256).alias("base_sha256"),
                         secrets.span_list(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share at least 80 percent of their 4-word shingles."""
+    return near.near_duplicates(read_table(spark, data_dir, "documents"), width=4)
