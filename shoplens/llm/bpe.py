@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from shoplens.llm.tokens import bounded_slices, gather_runs, id_bytes
+from shoplens.llm.tokens import bounded_slices, filled_texts, gather_runs, id_bytes
 
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -140,7 +140,7 @@ def split_words(pieces: list[str], table: MergeTable) -> list[str]:
 
 def encode_column(texts: pa.Array, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
     """Encode a string column: all ids in one array, and ids per text (null: none)."""
-    pieces = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+    pieces = pc.ascii_split_whitespace(filled_texts(texts))
     offsets = pieces.offsets.to_numpy()
     coded = pieces.flatten().dictionary_encode()
     words = pa.array(split_words(coded.dictionary.to_pylist(), table),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import written
-from shoplens.llm.tokens import bounded_slices
+from shoplens.llm.tokens import bounded_slices, filled_texts
 from shoplens.operators.graph import connected_components
 
 PERMUTATIONS, BAND_ROWS = 75, 5
@@ -45,7 +45,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words are parted by ASCII white space and A-Z count as a-z.  A shorter
     text is one shingle as a whole; one without words has none.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(filled_texts(texts)))
     words = lists.flatten().dictionary_encode()
     codes = words.indices.to_numpy()
     names = words.dictionary.to_pylist()

@@ -37,6 +37,15 @@ def load_tokenizer(path: str):
     return tokenizer, bool(tokenizer.encode(" ", add_special_tokens=False).ids)
 
 
+def filled_texts(column: pa.Array) -> pa.Array:
+    """A text column with empty texts for nulls, copied to start at its buffers' begin.
+
+    Some Arrow string functions misplace the values of a slice.
+    """
+    whole = column.take(pa.array(np.arange(len(column))))
+    return pc.fill_null(whole.cast(pa.large_string()), "")
+
+
 def gather_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Concatenate ``values[starts[i]:starts[i] + sizes[i]]`` over all ``i``."""
     ends = np.cumsum(sizes)
@@ -58,7 +67,7 @@ def encode_column(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     A null text counts as empty and has no ids.
     """
     tokenizer, spaces = load_tokenizer(path)
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = filled_texts(texts)
     if not spaces:
         return _encode_pieces(tokenizer, texts, spaces)
     runs = pc.match_substring_regex(texts, _SPACE_RUN)

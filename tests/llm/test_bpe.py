@@ -41,6 +41,14 @@ def test_odd_texts():
     check(ODD)
 
 
+def test_slices_of_a_column():
+    table = bpe.load_merges(WORDS)
+    column = pa.array(ODD * 3, pa.string()).slice(7, 20)
+    for path, got in ((WORDS, bpe.encode_column(column, table)), (WORDS, tokens.encode_column(column, WORDS)),
+                      (BYTES, tokens.encode_column(column, BYTES))):
+        assert split(*got) == library(path, column.to_pylist())
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(text, min_size=1, max_size=4))
 def test_random_texts(texts):

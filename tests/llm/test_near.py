@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from shoplens.llm import near
 from tests.test_graph import union_find
 
@@ -49,3 +51,9 @@ def test_empty_table_and_repeated_ids(spark):
     got = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near.near_duplicates(docs).collect())
     assert got == [(0, 4, False), (2, 2, True), (4, 4, True), (4, 4, True)]
     assert near.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_slices_of_a_column():
+    texts = pa.array(["é a B c", None, "x y z", "É f g h i"] * 5)
+    whole, part = near.shingle_sets(texts, 3), near.shingle_sets(texts.slice(6, 9), 3)
+    assert [s.tolist() for s in whole[6:15]] == [s.tolist() for s in part]
