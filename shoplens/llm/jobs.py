@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, idfile, near, packing, quality, secrets, urls
+from shoplens.llm import bpe, idfile, near, packing, pages, quality, repeats, secrets, urls
 from shoplens.llm.tokens import vocabulary_path
 from shoplens.session import job_dir
 
@@ -77,11 +77,11 @@ URL_RULES = [
 
 def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's url.  The number in its path names the labelled document."""
-    pages = read_table(spark, data_dir, "pages")
+    table = read_table(spark, data_dir, "pages")
     article = F.regexp_extract(urls.path_of(F.col("url")), r"/([0-9]{1,18})(\D|$)", 1)
-    labels = pages.select("page_id", article.try_cast("bigint").alias("doc_id"))
+    labels = table.select("page_id", article.try_cast("bigint").alias("doc_id"))
     good = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
-    return urls.judge_urls(pages, labels.join(good, "doc_id").drop("doc_id"), URL_RULES).select(
+    return urls.judge_urls(table, labels.join(good, "doc_id").drop("doc_id"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
 
 
@@ -102,3 +102,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share at least 80 percent of their 4-word shingles."""
     return near.near_duplicates(read_table(spark, data_dir, "documents"), width=4)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 400 bytes that occurs twice from all documents."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("remains", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return pages.extract_text(read_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
