@@ -7,8 +7,9 @@ the full shingle sets and joined into components.
 
 Large buckets never expand into all pairs.  Equal sets are one node from the
 start; each node is then compared with the centre of a bucket, which joins most
-of a family in two rounds; only nodes that still stand apart from a bucket's
-main component meet its other members.
+of a family in two rounds.  Nodes that still stand apart are looked up in an
+index of the shingles of all documents around them, a chunk at a time, and
+give one link for each component that they touch.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import written
-from shoplens.llm.tokens import bounded_slices, filled_texts
+from shoplens.llm.tokens import bounded_slices, filled_texts, gather_runs
 from shoplens.operators.graph import connected_components
 
 PERMUTATIONS, BAND_ROWS = 75, 5
+#: Sets in one index chunk.
+CHUNK = 2048
 #: Below the threshold by over four standard errors of a signature's estimate.
 SCREEN_MARGIN = 0.15
 _RNG = np.random.default_rng(20)
@@ -151,6 +154,70 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         run, "a long, b long")
 
 
+def _link_stragglers(members: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components that still share a bucket.
+
+    Components around the same buckets form a neighbourhood.  Every node
+    outside its largest component queries all nodes of the neighbourhood,
+    which are dealt into chunks of bounded size.
+    """
+    placed = members.join(parts, "node")
+    split = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
+    open_ = written(placed.join(split, "bucket").select("node", "part", "p").distinct(), "open-buckets")
+    around = connected_components(open_.select(F.col("part").alias("a"), F.col("p").alias("b")).distinct())
+    nodes = (open_.select("node", "part").distinct()
+             .join(around.select(F.col("node").alias("part"), F.col("component").alias("area")), "part"))
+    areas = (nodes.groupBy("area", "part").count().groupBy("area")
+             .agg(F.max_by("part", "count").alias("main"),
+                  F.ceil(F.sum("count") / CHUNK).cast("int").alias("chunks")))
+    own = F.struct(F.lit(False).alias("query"), F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int").alias("chunk"))
+    every = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1),
+                        lambda c: F.struct(F.lit(True).alias("query"), c.alias("chunk")))
+    places = F.when(F.col("part") == F.col("main"), F.array(own)).otherwise(F.concat(F.array(own), every))
+    dealt = (nodes.join(areas, "area").join(sets, "node")
+             .select("area", "node", "part", "shingles", F.explode(places).alias("at"))
+             .select("area", "at.chunk", "at.query", "node", "part", "shingles")
+             .repartition("area", "chunk").sortWithinPartitions("area", "chunk", "query"))
+
+    def run(batches):
+        chunk, held, index = None, [], None
+        for batch in batches:
+            links = []
+            for area, number, query, node, part, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                if (area, number) != chunk:
+                    chunk, held, index = (area, number), [], None
+                shingles = np.frombuffer(raw, np.uint64)
+                if not query:
+                    held.append((node, part, shingles))
+                    continue
+                index = index or _ShingleIndex(held)
+                links += [(node, other) for other in index.alike(shingles, part, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return dealt.mapInArrow(run, "a long, b long")
+
+
+class _ShingleIndex:
+    """The shingles of some sets in sorted order, each with its owner."""
+
+    def __init__(self, held: list[tuple]):
+        self.nodes = np.array([h[0] for h in held], np.int64)
+        self.parts = np.array([h[1] for h in held], np.int64)
+        self.sizes = np.array([len(h[2]) for h in held], np.int64)
+        values = np.concatenate([h[2] for h in held])
+        order = np.argsort(values, kind="stable")
+        self.values, self.owners = values[order], np.repeat(np.arange(len(held)), self.sizes)[order]
+
+    def alike(self, shingles: np.ndarray, part: int, percent: int) -> list[int]:
+        """One similar node from each component other than ``part``."""
+        low = np.searchsorted(self.values, shingles, "left")
+        owners = gather_runs(self.owners, low, np.searchsorted(self.values, shingles, "right") - low)
+        shared = np.bincount(owners, minlength=len(self.nodes))
+        fits = np.flatnonzero((100 * shared >= percent * (self.sizes + len(shingles) - shared))
+                              & (self.parts != part))
+        return self.nodes[fits[np.unique(self.parts[fits], return_index=True)[1]]].tolist()
+
+
 def _pick(seed: int) -> Column:
     """The least member of a bucket in an order drawn from ``seed``."""
     return F.min_by(F.struct("node", "part"), F.xxhash64("node", F.lit(seed)))
@@ -180,23 +247,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     likely = percent / 100 - SCREEN_MARGIN
     links, parts = None, family.select("node", F.col("node").alias("part"))
     for step in range(3):
-        placed = members.join(parts, "node")
         if step < 2:
+            placed = members.join(parts, "node")
             centre = (placed.groupBy("bucket").agg(_pick(step).alias("c"), F.min("part").alias("p"),
                                                    F.max("part").alias("q")).where("p < q"))
             pairs = placed.join(centre, "bucket").where("part <> c.part").select(
                 F.col("node").alias("a"), F.col("c.node").alias("b")).distinct()
             pairs = (_screen(pairs, family, likely).groupBy("a")
                      .agg(F.max_by("b", "likeness").alias("b")))
+            found = written(_confirm(pairs, sets, percent), "links")
         else:
-            main = (placed.groupBy("bucket").agg(F.mode("part").alias("main"), F.min("part").alias("p"),
-                                                 F.max("part").alias("q")).where("p < q"))
-            placed = placed.join(main.select("bucket", "main"), "bucket")
-            apart = placed.where("part <> main").select("bucket", F.col("node").alias("a"), F.col("part").alias("p"))
-            pairs = (apart.join(placed.select("bucket", F.col("node").alias("b"), "part", "main"), "bucket")
-                     .where("p <> part and (part = main or a < b)").select("a", "b").distinct())
-            pairs = _screen(pairs, family, likely)
-        found = written(_confirm(pairs, sets, percent), "links")
+            found = written(_link_stragglers(members, parts, sets, percent), "links")
         links = found if links is None else links.union(found)
         joined = connected_components(links)
         parts = (family.select("node").join(joined, "node", "left")
