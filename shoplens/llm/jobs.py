@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, idfile, near, packing, pages, quality, repeats, secrets, urls
+from shoplens.llm import bpe, idfile, near, packing, pages, quality, repeats, secrets, urls, vectors
 from shoplens.llm.tokens import vocabulary_path
 from shoplens.session import job_dir
 
@@ -117,3 +117,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return pages.extract_text(read_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings of one label whose cosine is at least 0.93."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)

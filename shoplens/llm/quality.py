@@ -199,10 +199,11 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     The statistics are written once and serve both learning and judging.  The
     result has ``id_col``, the counts of :func:`text_statistics`,
-    ``base_failed`` and ``kept``; null and empty texts fail the base rule.
+    ``base_failed``, ``accepted`` by the learned rules, and ``kept`` by both;
+    null and empty texts fail the base rule.
     """
     stats = written(text_statistics(docs.select(id_col, "text")).drop("text"), "text-statistics")
     marked = stats.join(labels.select(id_col, label_col), id_col)
     rules = learn_rules(marked, label_col)
-    return stats.select(id_col, *STATISTICS, base_failed().alias("base_failed"),
+    return stats.select(id_col, *STATISTICS, base_failed().alias("base_failed"), verdict(rules).alias("accepted"),
                         (~base_failed() & verdict(rules)).alias("kept")), rules
