@@ -7,7 +7,7 @@ the full shingle sets and joined into components.
 
 Large buckets never expand into all pairs.  Equal sets are one node from the
 start; each node is then compared with the centre of a bucket, which joins most
-of a family in two rounds.  Nodes that still stand apart are looked up in an
+of a family at once.  Nodes that still stand apart are looked up in an
 index of the shingles of all documents around them, a chunk at a time, and
 give one link for each component that they touch.
 """
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import written
@@ -218,11 +218,6 @@ class _ShingleIndex:
         return self.nodes[fits[np.unique(self.parts[fits], return_index=True)[1]]].tolist()
 
 
-def _pick(seed: int) -> Column:
-    """The least member of a bucket in an order drawn from ``seed``."""
-    return F.min_by(F.struct("node", "part"), F.xxhash64("node", F.lit(seed)))
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id") -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` per row of ``docs``.
 
@@ -234,7 +229,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     times in a million.
     """
     rows = written(sketch(docs, width, id_col), "sketches")
-    nodes = rows.where("node is not null").dropDuplicates(["node"])
+    nodes = written(rows.where("node is not null").dropDuplicates(["node"]), "nodes")
     places = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = written(places.join(shared, "bucket"), "buckets")
@@ -245,23 +240,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     sets = written(node_sets(sets, width).dropDuplicates(["node"]), "shingle-sets")
 
     likely = percent / 100 - SCREEN_MARGIN
-    links, parts = None, family.select("node", F.col("node").alias("part"))
-    for step in range(3):
-        if step < 2:
-            placed = members.join(parts, "node")
-            centre = (placed.groupBy("bucket").agg(_pick(step).alias("c"), F.min("part").alias("p"),
-                                                   F.max("part").alias("q")).where("p < q"))
-            pairs = placed.join(centre, "bucket").where("part <> c.part").select(
-                F.col("node").alias("a"), F.col("c.node").alias("b")).distinct()
-            pairs = (_screen(pairs, family, likely).groupBy("a")
-                     .agg(F.max_by("b", "likeness").alias("b")))
-            found = written(_confirm(pairs, sets, percent), "links")
-        else:
-            found = written(_link_stragglers(members, parts, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        joined = connected_components(links)
-        parts = (family.select("node").join(joined, "node", "left")
-                 .select("node", F.coalesce("component", "node").alias("part")))
+    centre = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("b"))
+    pairs = members.join(centre, "bucket").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    closest = _screen(pairs, family, percent / 100 - SCREEN_MARGIN).groupBy("a").agg(
+        F.max_by("b", "likeness").alias("b"))
+    links = written(_confirm(closest, sets, percent), "links")
+    parts = (family.select("node").join(connected_components(links), "node", "left")
+             .select("node", F.coalesce("component", "node").alias("part")))
+    joined = connected_components(links.union(written(_link_stragglers(members, parts, sets, percent), "links")))
 
     marked = rows.select(id_col, "n_shingles", "node").join(joined, "node", "left").withColumn(
         "_part", F.coalesce("component", "node"))

@@ -78,7 +78,7 @@ def sentence_stops(tokenizer, size: int) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, window: int = 2048,
-                   shards: int = 8, span: int = 1 << 20) -> DataFrame:
+                   shards: int = 8, span: int = 8 << 20) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
     Documents are encoded, closed with ``end_id`` and packed in ascending

@@ -53,9 +53,29 @@ def gather_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np
     return values[shift + np.arange(len(shift))]
 
 
-def _encode_each(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in one array, and each text's number of ids."""
-    found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+#: Pieces that a worker remembers between batches, with their ids.
+KNOWN_PIECES = 300_000
+
+
+@lru_cache(maxsize=2)
+def _known_pieces(path: str) -> dict[str, list[int]]:
+    return {}
+
+
+def _encode_each(tokenizer, texts: list[str], known: dict | None = None,
+                 common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in one array, and each text's number of ids.
+
+    Texts in ``known`` are not encoded again; new ones flagged in ``common``
+    are added to it while there is room.
+    """
+    known = {} if known is None else known
+    found = [known.get(t) for t in texts]
+    new = [i for i, ids in enumerate(found) if ids is None]
+    for i, e in zip(new, tokenizer.encode_batch_fast([texts[i] for i in new], add_special_tokens=False)):
+        found[i] = e.ids
+        if common is not None and common[i] and len(known) < KNOWN_PIECES:
+            known[texts[i]] = found[i]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
     flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
     return flat, sizes
@@ -69,9 +89,9 @@ def encode_column(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     tokenizer, spaces = load_tokenizer(path)
     texts = filled_texts(texts)
     if not spaces:
-        return _encode_pieces(tokenizer, texts, spaces)
+        return _encode_pieces(tokenizer, texts, spaces, _known_pieces(path))
     runs = pc.match_substring_regex(texts, _SPACE_RUN)
-    flat, sizes = _encode_pieces(tokenizer, pc.if_else(runs, "", texts), spaces)
+    flat, sizes = _encode_pieces(tokenizer, pc.if_else(runs, "", texts), spaces, _known_pieces(path))
     if not pc.any(runs).as_py():
         return flat, sizes
     whole = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
@@ -82,7 +102,7 @@ def encode_column(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     return gather_runs(np.concatenate([flat, more]), starts, sizes), sizes
 
 
-def _encode_pieces(tokenizer, texts: pa.Array, spaces: bool) -> tuple[np.ndarray, np.ndarray]:
+def _encode_pieces(tokenizer, texts: pa.Array, spaces: bool, known: dict) -> tuple[np.ndarray, np.ndarray]:
     """Encode texts through their distinct space-separated pieces."""
     pieces = pc.split_pattern(texts, " ")
     offsets = pieces.offsets.to_numpy()
@@ -95,7 +115,7 @@ def _encode_pieces(tokenizer, texts: pa.Array, spaces: bool) -> tuple[np.ndarray
         opening, place = np.unique(codes[first], return_inverse=True)
         codes[first] = place + len(distinct)
         distinct = [" " + p for p in distinct] + [distinct[i] for i in opening]
-    ids, sizes = _encode_each(tokenizer, distinct)
+    ids, sizes = _encode_each(tokenizer, distinct, known, np.bincount(codes, minlength=len(distinct)) > 1)
     per_piece = sizes[codes]
     flat = gather_runs(ids, (np.cumsum(sizes) - sizes)[codes], per_piece)
     return flat, np.diff(np.concatenate([[0], np.cumsum(per_piece)])[offsets])
