@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import baskets, behavior, customers, identity, models, orders, quality, sales, sketches, variants
-from shoplens.session import job_dir
+from shoplens.session import job_dir, run_output, shared_dir
 from shoplens.sources.tables import RETAIL_TABLES, load_tables, table_load_report
 from shoplens.streaming import lines as line_streams
 from shoplens.streaming import orders as order_streams
@@ -272,9 +272,17 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- data quality -------------------------------------------------------------
 
-def retail_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of every data-quality rule."""
-    return quality.retail_integrity_report(_t(spark, data_dir))
+def retail_integrity_report(spark: SparkSession, data_dir: str,
+                            thresholds: dict[tuple[str, str], int] = quality.INTEGRITY_THRESHOLDS,
+                            alerts_path: str | None = None, fail: bool = False) -> DataFrame:
+    """Violation counts of every data-quality rule, with an alert for each breach.
+
+    Rules that exceed their threshold are written to the ``integrity_alerts``
+    table; with ``fail`` reading the report raises instead of returning them."""
+    shared_dir(spark)
+    report = quality.retail_integrity_report(_t(spark, data_dir)).checkpoint()
+    quality.breached_rules(report, thresholds).write.parquet(alerts_path or run_output(spark, "integrity_alerts"))
+    return quality.integrity_gate(report, thresholds) if fail else report
 
 
 def order_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

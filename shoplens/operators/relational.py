@@ -1,8 +1,7 @@
 """Relational building blocks: distinct orders, sales lines, checks, top-k.
 
 Joins are written without strategy hints unless one side is bounded by
-construction (k rows, one anchor row, a partition-count table) or checked
-by a count (the term list).  Spark's size-checked automatic broadcast
+construction (k rows, one anchor row, a partition-count table).  Spark's size-checked automatic broadcast
 handles the product catalogue and falls back to a sort-merge join when a
 side is too large.
 """
@@ -91,40 +90,45 @@ def top_k(df: DataFrame, k: int | None, order: Sequence[Column]) -> DataFrame:
     return ordered if k is None else ordered.limit(k)
 
 
+#: Most top-k rows that are broadcast; more are joined as Spark sees fit.
+BROADCAST_ROWS = 10_000
+
+
 def attach(best: DataFrame, table: DataFrame, k: int | None, how: str = "inner",
            key: str = "customerid") -> DataFrame:
     """Join a top-k result to a large table's attributes.
 
-    With a bound ``k`` the top-k side is broadcast, so the large table is
-    streamed past it without a shuffle.  ``how="right"`` keeps every top-k
-    row, with nulls when the table has no match.
+    Up to ``BROADCAST_ROWS`` top-k rows are broadcast, so the large table is
+    streamed past them without a shuffle.  ``how="right"`` keeps every top-k
+    row, with nulls when the table has no match: the matching rows are fetched
+    first and then joined back to the top-k rows.
     """
-    if k is None:
+    if k is None or k > BROADCAST_ROWS:
         return table.join(best, key, how)
-    return table.join(F.broadcast(best), key, how)
+    found = table.join(F.broadcast(best), key, "inner")
+    if how != "right":
+        return found
+    return best.join(F.broadcast(found.select(*table.columns)), key, "left")
 
 
 def contains_none(df: DataFrame, text_col: str, terms: DataFrame, key: Sequence[str],
-                  term_col: str = "term", broadcast_limit: int = 100_000) -> DataFrame:
+                  term_col: str = "term") -> DataFrame:
     """Rows of ``df`` whose non-null ``text_col`` contains none of the terms.
 
-    Terms are used as given: case-sensitive substrings, not trimmed.  A term
-    list of checked, small size is broadcast to a nested-loop anti join.
-    A larger list takes an exact equi-join path instead: every substring of
-    the text whose length equals some term length is matched against the
-    terms, so no pair of rows is ever compared directly.
+    Terms are used as given: case-sensitive substrings, not trimmed.  Every
+    substring of the text whose length equals some term length is matched
+    against the terms by equality, so the work does not depend on rows times
+    terms and no list is broadcast by force.
     """
     t = terms.where(F.col(term_col).isNotNull()).select(F.col(term_col).alias("_term")).distinct()
     base = df.where(F.col(text_col).isNotNull())
-    if t.count() <= broadcast_limit:
-        return base.join(F.broadcast(t), F.col(text_col).contains(F.col("_term")), "left_anti")
-    lengths = t.select(F.length("_term").alias("_len")).distinct()
-    text = F.col(text_col)
-    pieces = (base.select(*key, text.alias("_text"))
-              .join(F.broadcast(lengths), F.length("_text") >= F.col("_len"), "inner")
-              .select(*key, F.explode(F.transform(
-                  F.sequence(F.lit(1), F.length("_text") - F.col("_len") + 1),
-                  lambda i: F.substring(F.col("_text"), i, F.col("_len")))).alias("_term")))
+    lengths = F.coalesce(t.agg(F.collect_set(F.length("_term"))).scalar(), F.array().cast("array<int>"))
+    text = F.col("_text")
+    cuts = F.transform(
+        F.filter("_lengths", lambda n: n <= F.length(text)),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n)))
+    pieces = base.select(*key, F.col(text_col).alias("_text"), lengths.alias("_lengths")).select(
+        *key, F.explode(F.array_distinct(F.flatten(cuts))).alias("_term"))
     hits = pieces.join(t, "_term", "left_semi").select(*key).distinct()
     return base.join(hits, list(key), "left_anti")
 

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def distinct_count_sketch(df: DataFrame, key: str, value: str, lg_k: int = 14) -> DataFrame:
@@ -18,36 +14,15 @@ def distinct_count_sketch(df: DataFrame, key: str, value: str, lg_k: int = 14) -
             .withColumn("estimate", F.hll_sketch_estimate("sketch").cast("double")))
 
 
-def misra_gries(df: DataFrame, col: str, counters: int = 4000) -> DataFrame:
-    """Heavy-hitter summary of ``col`` in one pass with bounded memory.
+def heavy_hitters(df: DataFrame, col: str, most: int = 200, tracked: int = 16_384) -> DataFrame:
+    """``(value, count, rows)`` for the most frequent non-null values of ``col``.
 
-    Each partition keeps at most ``counters`` Misra-Gries counters, updated
-    one Arrow batch at a time; the partition summaries are summed by value.
-    Every count is an underestimate by at most ``rows / (counters + 1)``.
-    Returns ``(value, count, rows)`` where ``rows`` is the total number of
-    input rows.
+    One aggregation holds a mergeable sketch of ``tracked`` counters and the
+    number of all rows.  Counts are exact while fewer values occur and are off
+    by at most about 3.5 / ``tracked`` of the rows beyond.
     """
-    schema = T.StructType([T.StructField("value", T.StringType()),
-                           T.StructField("count", T.LongType())])
-
-    def prune(counts: pd.Series) -> pd.Series:
-        if len(counts) <= counters:
-            return counts
-        cut = counts.nlargest(counters + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].dropna().value_counts()
-            summary = prune(summary.add(counts, fill_value=0).astype("int64"))
-        yield pd.DataFrame({"value": summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(summarise, schema)
-    # Summing the partition summaries keeps the bound: each partition
-    # undercounts by at most its rows / (counters + 1), so the sum undercounts
-    # by at most rows / (counters + 1).  No global re-pruning is needed.
-    total = df.select(F.count(F.lit(1))).scalar()
-    merged = parts.groupBy("value").agg(F.sum("count").alias("count"))
-    return merged.select("value", "count", total.alias("rows"))
+    top = F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top")
+    return (df.agg(top, F.count(F.lit(1)).alias("rows"))
+            .select("rows", F.explode("top").alias("x"))
+            .select(F.col("x.item").alias("value"), F.col("x.count").alias("count"), "rows")
+            .where(F.col("value").isNotNull()))

@@ -118,15 +118,17 @@ def top_segment_buyers(t, sku_prefix: str = "PET", keywords: Sequence[str] = ("S
     for word in keywords:
         in_segment = in_segment & F.col("desc").contains(word)
     flagged = t.products.select("sku", in_segment.alias("_seg"))
-    lines = (catalogued_lines(t.order_items, flagged, ["_seg"])
-             .join(distinct_orders(t.store_orders, ["customerid"]), "orderid", "inner"))
+    cands = (t.customers.where(F.col("citystatezip").startswith(city_prefix))
+             .select("customerid", "name", "phone", "citystatezip"))
+    # Only the area's own orders meet the lines.
+    orders = distinct_orders(t.store_orders.join(cands.select("customerid"), "customerid", "left_semi"),
+                             ["customerid"])
+    lines = catalogued_lines(t.order_items, flagged, ["_seg"]).join(orders, "orderid", "inner")
     per = (lines.groupBy("customerid")
            .agg(F.count_if(F.col("_seg")).alias("m"),
                 F.sum(zero_if_null(F.col("qty"))).alias("q"))
            .where(F.col("m") > 0))
     score = (F.col("m") * F.col("q")) if weighted else F.col("q")
-    cands = (t.customers.where(F.col("citystatezip").startswith(city_prefix))
-             .select("customerid", "name", "phone", "citystatezip"))
     scored = per.join(cands, "customerid", "inner").withColumn("score", score.cast("bigint"))
     return top_k(scored, k, [F.col("score").desc_nulls_last(), F.col("customerid").asc()]).select(
         "customerid", "name", "phone", "citystatezip", "score")

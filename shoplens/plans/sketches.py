@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.relational import distinct_orders
-from shoplens.operators.sketches import distinct_count_sketch, misra_gries
+from shoplens.operators.sketches import distinct_count_sketch, heavy_hitters
 
 
 def approx_distinct_buyers_per_sku(t, lg_k: int = 14) -> DataFrame:
@@ -30,14 +30,12 @@ def approx_order_total_quantiles(t, accuracy: int = 10_000) -> DataFrame:
                       F.col("_q")[2].alias("p99"))
 
 
-def heavy_hitter_skus(order_items: DataFrame, report_share: float = 0.0075,
-                      counters: int = 4000) -> DataFrame:
-    """Skus that each take a large share of all order lines.
+def heavy_hitter_skus(order_items: DataFrame, report_share: float = 0.0075) -> DataFrame:
+    """Skus that each take a large share of all order lines, in one bounded pass.
 
-    One bounded pass (Misra-Gries, ``counters`` per partition).  With 4000
-    counters each share is underestimated by at most 0.025 percentage
-    points, so reporting estimates of at least 0.75% keeps every sku with a
-    true share of 1% or more and none below 0.5%."""
-    mg = misra_gries(order_items, "sku", counters)
-    return (mg.select(F.col("value").alias("sku"), (F.col("count") / F.col("rows")).alias("share_est"))
+    The sketch is off by at most about 0.02 percentage points, so reporting
+    estimates of at least 0.75% keeps every sku with a true share of 1% or
+    more and none below 0.5%."""
+    top = heavy_hitters(order_items, "sku")
+    return (top.select(F.col("value").alias("sku"), (F.col("count") / F.col("rows")).alias("share_est"))
             .where(F.col("share_est") >= report_share))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shoplens import jobs
-from shoplens.plans.quality import INTEGRITY_RULES, integrity_gate, retail_integrity_report
+from shoplens.plans.quality import INTEGRITY_RULES, INTEGRITY_THRESHOLDS, integrity_gate, retail_integrity_report
 from shoplens.sources.tables import load_tables
 
 
@@ -49,3 +49,13 @@ def test_table_load_report(spark, data_root):
     assert report["products"][0] == 4 and report["customers"][0] == 9
     assert all(n > 0 for _, n in report.values())
     assert spark.table("order_items").count() == report["order_items"][1]
+
+
+def test_integrity_job_writes_alerts(spark, odd_dir, tmp_path):
+    report = jobs.retail_integrity_report(spark, str(odd_dir), alerts_path=f"{tmp_path}/alerts")
+    counts = {(r.table_name, r.rule): r.violations for r in report.collect()}
+    assert len(counts) == 11
+    alerts = {(r.table_name, r.rule) for r in spark.read.parquet(f"{tmp_path}/alerts").collect()}
+    assert alerts == {k for k in INTEGRITY_THRESHOLDS if counts[k] > 0} and alerts
+    with pytest.raises(Exception, match="integrity rule exceeded"):
+        jobs.retail_integrity_report(spark, str(odd_dir), alerts_path=f"{tmp_path}/again", fail=True).collect()

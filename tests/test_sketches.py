@@ -53,11 +53,11 @@ def test_heavy_hitters(spark, data_root, odd_dir):
         assert abs(est - share[sku]) <= 0.001
 
 
-def test_misra_gries_with_few_counters(spark):
-    from shoplens.operators.sketches import misra_gries
-    values = ["a"] * 500 + ["b"] * 300 + [f"x{i}" for i in range(200)]
+def test_heavy_hitters_with_few_counters(spark):
+    from shoplens.operators.sketches import heavy_hitters
+    values = ["a"] * 500 + ["b"] * 300 + [f"x{i}" for i in range(195)] + [None] * 5
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(4)
-    got = {r.value: (r["count"], r.rows) for r in misra_gries(df, "v", counters=10).collect()}
-    assert got["a"][1] == 1000
+    got = {r.value: (r["count"], r.rows) for r in heavy_hitters(df, "v", most=5, tracked=64).collect()}
+    assert None not in got and got["a"][1] == 1000
     for key, true in (("a", 500), ("b", 300)):
-        assert true - 1000 / 11 <= got[key][0] <= true
+        assert abs(got[key][0] - true) <= 1000 * 3.5 / 64
