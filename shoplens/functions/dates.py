@@ -78,3 +78,11 @@ def hour_start(ts: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month of a date or timestamp."""
     return F.make_date(F.year(_col(ts)), F.month(_col(ts)), F.lit(1))
+
+
+def hour_of_history(ts: Column | str) -> Column:
+    """Number of the hour that ``ts`` falls in, counted from 1970.
+
+    Chunks this short keep even a key with a large share of all rows in
+    pieces that one task can sort."""
+    return F.floor(epoch_seconds(ts) / 3600)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import age_band, age_on, month_start
+from shoplens.functions.dates import age_band, age_on, hour_of_history
 from shoplens.functions.text import category_of, city_of
 from shoplens.operators.relational import (
     catalogued_lines, distinct_orders, global_positions, money, ntile_of, sales_lines,
@@ -250,13 +250,13 @@ FROM r JOIN products p USING (sku) WHERE r.rk <= 3
 def running_customer_spend(t) -> DataFrame:
     """Every order with its customer's order number and cumulative spend.
 
-    Running sums are computed within calendar-month chunks of each
+    Running sums are computed within hourly chunks of each
     customer's history and stitched through per-chunk totals, so a customer
     with a large share of all orders is spread over many tasks."""
     orders = (distinct_orders(t.store_orders, ["customerid", "ordered"])
               .join(order_line_totals(t.order_items).select("orderid", "spend"), "orderid", "left")
               .withColumn("order_spend", money(zero_if_null(F.col("spend")))))
-    run = with_running(orders, "customerid", month_start("ordered"), ["ordered", "orderid"],
+    run = with_running(orders, "customerid", hour_of_history("ordered"), ["ordered", "orderid"],
                        {"order_no": F.lit(1).cast("bigint"), "cumulative_spend": F.col("order_spend")})
     return run.select("orderid", "customerid", "ordered", F.col("order_no").cast("bigint").alias("order_no"),
                       "order_spend", money(F.col("cumulative_spend")).alias("cumulative_spend"))
@@ -371,13 +371,13 @@ WHERE l.unit_price < p.wholesale_cost
 def price_change_history(t) -> DataFrame:
     """Each product's selling-price changes over time, from its order lines.
 
-    The previous line of a sku comes from month-chunked windows stitched
+    The previous line of a sku comes from hour-chunked windows stitched
     by per-chunk last rows, so the best-selling sku is not one task."""
     # Exact copies of a line sort next to each other with the same price, so
     # they never make a change row: no de-duplication shuffle is needed.
     lines = (t.order_items.where(F.col("unit_price").isNotNull()).select("orderid", "sku", "unit_price")
              .join(distinct_orders(t.store_orders, ["ordered"]), "orderid", "inner"))
-    prev = with_previous(lines, "sku", month_start("ordered"), ["ordered", "orderid", "unit_price"],
+    prev = with_previous(lines, "sku", hour_of_history("ordered"), ["ordered", "orderid", "unit_price"],
                          ["unit_price"])
     return (prev.where(F.col("prev_unit_price").isNotNull()
                        & (F.col("prev_unit_price") != F.col("unit_price")))

@@ -16,9 +16,9 @@ from shoplens.sources.tables import CUSTOMER_COLUMNS, SCHEMAS
 
 # A comma outside double quotes: followed by an even number of quotes.
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A well-formed field: plain text without quotes, or a quoted field whose
-# inner quotes are doubled.
-_FIELD_OK = r'^(?:[^"]*|"(?:[^"]|"")*")$'
+# A well-formed field: text that does not start with a quote, or a quoted
+# field whose inner quotes are doubled.  Possessive loops need no stack.
+_FIELD_OK = r'^(?s)(?:(?!").*+|"[^"]*+(?:""[^"]*+)*+")$'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
@@ -27,7 +27,7 @@ TYPED_COLUMNS = ["file_name", "line_no", *CUSTOMER_COLUMNS]
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'^"((?s).*)"$', 1)
+    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     text = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.when(text == "", F.lit(None).cast("string")).otherwise(text)

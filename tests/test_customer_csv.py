@@ -144,3 +144,15 @@ def test_upsert_matches_python_merge(spark, data_root):
     updates = typed_customer_rows(label_customer_lines(t.customer_csv_lines))
     got = {r.customerid: (tuple(r)[:9], r.source) for r in merge_customers(t.customers, updates).collect()}
     assert got == want
+
+
+def test_long_and_inner_quotes(spark):
+    """Made-up lines: a long quoted name, and a nickname in quotes inside a plain field."""
+    from shoplens.sources.customer_csv import label_customer_lines
+    from shoplens.sources.tables import CUSTOMER_COLUMNS
+    long_name = "x" * 50_000
+    rows = [("f.csv", 1, ",".join(CUSTOMER_COLUMNS)), ("f.csv", 2, f'1,"{long_name}"' + "," * 7),
+            ("f.csv", 3, '2,Ann "Annie" Lee' + "," * 7), ("f.csv", 4, '3,"open' + "," * 7)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r.line_no: (r.name, r.reason) for r in label_customer_lines(lines).collect()}
+    assert got[2] == (long_name, None) and got[3] == ('Ann "Annie" Lee', None) and got[4][1] is not None
