@@ -30,6 +30,8 @@ PERMUTATIONS, BAND_ROWS = 75, 5
 CHUNK = 2048
 #: Below the threshold by over four standard errors of a signature's estimate.
 SCREEN_MARGIN = 0.15
+#: Size of the bit table that screens documents before their texts are shuffled.
+SCREEN_BITS = 1 << 24
 _RNG = np.random.default_rng(20)
 _FACTORS = _RNG.integers(0, 2 ** 63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RNG.integers(0, 2 ** 63, PERMUTATIONS, np.uint64)
@@ -119,6 +121,23 @@ def node_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, shingles binary")
 
 
+def _rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``_id``, null included, is in ``ids``.
+
+    A broadcast table of ``SCREEN_BITS`` bits drops most other rows first, so
+    that their texts are not shuffled.  It has a fixed size: with very many ids
+    it drops fewer rows, and the join that follows decides in any case.
+    """
+    slot = F.pmod(F.xxhash64("_id"), F.lit(SCREEN_BITS))
+    word, place = F.shiftright(slot, 6), (slot % 64).cast("int")
+    flags = ids.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("_flag"))
+    table = flags.groupBy("_word").agg(F.bit_or("_flag").alias("_bits"))
+    likely = (docs.withColumn("_word", word).join(F.broadcast(table), "_word")
+              .where(F.getbit("_bits", place) == 1).select(*docs.columns))
+    ids = ids.select(F.col("_id").alias("_wanted"))
+    return likely.join(ids, likely["_id"].eqNullSafe(ids["_wanted"]), "left_semi")
+
+
 def _screen(pairs: DataFrame, marks: DataFrame, least: float) -> DataFrame:
     """Add ``likeness``, the share of equal signature values, and drop unlikely pairs."""
     def run(batches):
@@ -235,8 +254,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     members = written(places.join(shared, "bucket"), "buckets")
     family = written(members.select("node").distinct()
                      .join(nodes.select("node", F.col(id_col).alias("_id"), "marks"), "node"), "families")
-    wanted = family.select("_id", F.col("node").alias("_node"))
-    sets = docs.select(F.col(id_col).alias("_id"), "text").join(wanted.select("_id").distinct(), "_id", "left_semi")
+    sets = _rows_with_ids(docs.select(F.col(id_col).alias("_id"), "text"), family.select("_id").distinct())
     sets = written(node_sets(sets, width).dropDuplicates(["node"]), "shingle-sets")
 
     likely = percent / 100 - SCREEN_MARGIN

@@ -10,6 +10,7 @@ minimum, which a monotone queue finds in constant time per candidate.
 from __future__ import annotations
 
 from collections import deque
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,15 @@ def cut_candidates(ids: np.ndarray, sizes: np.ndarray, stops: np.ndarray,
     return ends, penalty[ends]
 
 
-def sentence_stops(tokenizer, size: int) -> np.ndarray:
-    """Flags for the ids whose text ends a sentence or a line."""
+@lru_cache(maxsize=4)
+def sentence_stops(vocabulary: str, end_id: int) -> np.ndarray:
+    """Flags for the ids, other than ``end_id``, whose text ends a sentence or a line."""
+    tokenizer, _ = load_tokenizer(vocabulary)
+    size = max(tokenizer.get_vocab_size(), end_id + 1)
     texts = tokenizer.decode_batch([[i] for i in range(size)], skip_special_tokens=False)
-    return np.array([t.rstrip(" ").endswith((".", "!", "?", "\n", "。")) for t in texts])
+    stops = np.array([t.rstrip(" ").endswith((".", "!", "?", "\n", "。")) for t in texts])
+    stops[end_id] = False
+    return stops
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, window: int = 2048,
@@ -89,10 +95,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, window: int =
     little-endian unsigned 32-bit integer per token.
     """
     def pack(batches):
-        tokenizer, _ = load_tokenizer(vocabulary)
-        stops = sentence_stops(tokenizer, max(tokenizer.get_vocab_size(), end_id + 1))
-        stops[end_id] = False
-        packer = _Packer(stops, window, TaskContext.get().partitionId() << 32)
+        packer = _Packer(sentence_stops(vocabulary, end_id), window, TaskContext.get().partitionId() << 32)
         for batch in bounded_slices(batches, "text", span * 4):
             ids, sizes = encode_column(batch.column("text"), vocabulary)
             ids = np.insert(ids, np.cumsum(sizes), end_id)

@@ -8,6 +8,7 @@ The result equals encoding each text as a whole.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -58,27 +59,49 @@ KNOWN_PIECES = 300_000
 
 
 @lru_cache(maxsize=2)
-def _known_pieces(path: str) -> dict[str, list[int]]:
+def _known_pieces(path: str) -> dict[str, bytes]:
     return {}
 
 
+def _encode_new(tokenizer, texts: list[str], together: int) -> list[bytes]:
+    """Ids of each text, encoding ``together`` texts in one call, parted by a special token."""
+    marks = [(t.content, i) for i, t in tokenizer.get_added_tokens_decoder().items()
+             if t.special and not (t.normalized or t.single_word or t.lstrip or t.rstrip)]
+    mark, mark_id = marks[0] if marks else ("", -1)
+    together = together if marks else 1
+    groups = [texts[i:i + together] for i in range(0, len(texts), together)]
+    out: list[bytes] = []
+    for group, e in zip(groups, tokenizer.encode_batch_fast([mark.join(g) for g in groups], add_special_tokens=False)):
+        ids = np.array(e.ids, np.uint32)
+        ends = [*np.flatnonzero(ids == mark_id).tolist(), len(ids)]
+        if len(ends) == len(group):
+            raw = ids.tobytes()
+            out += [raw[4 * s:4 * e] for s, e in zip([0, *(e + 1 for e in ends)], ends)]
+        else:
+            # A text holds the special token itself.
+            out += [array("I", tokenizer.encode(t, add_special_tokens=False).ids).tobytes() for t in group]
+    return out
+
+
 def _encode_each(tokenizer, texts: list[str], known: dict | None = None,
                  common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and each text's number of ids.
 
     Texts in ``known`` are not encoded again; new ones flagged in ``common``
-    are added to it while there is room.
+    are added to it while there is room.  Ids are held as bytes, which take
+    less memory than lists and no garbage collection.
     """
-    known = {} if known is None else known
-    found = [known.get(t) for t in texts]
-    new = [i for i, ids in enumerate(found) if ids is None]
-    for i, e in zip(new, tokenizer.encode_batch_fast([texts[i] for i in new], add_special_tokens=False)):
-        found[i] = e.ids
-        if common is not None and common[i] and len(known) < KNOWN_PIECES:
-            known[texts[i]] = found[i]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-    return flat, sizes
+    if known is None:
+        found = _encode_new(tokenizer, texts, 1)
+    else:
+        found = list(map(known.get, texts))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, _encode_new(tokenizer, [texts[i] for i in new], 1024)):
+            found[i] = ids
+            if common[i] and len(known) < KNOWN_PIECES:
+                known[texts[i]] = ids
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    return np.frombuffer(b"".join(found), np.uint32), sizes
 
 
 def encode_column(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:

@@ -53,6 +53,14 @@ def test_empty_table_and_repeated_ids(spark):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_null_id_links_near_copies(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (5, " ".join(words[1:])), (7, " ".join(words[2:])), (9, "something else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in near.near_duplicates(docs).collect()}
+    assert got == {(None, 5), (5, 5), (7, 5), (9, 9)}
+
+
 def test_slices_of_a_column():
     texts = pa.array(["é a B c", None, "x y z", "É f g h i"] * 5)
     whole, part = near.shingle_sets(texts, 3), near.shingle_sets(texts.slice(6, 9), 3)
