@@ -178,6 +178,11 @@ def top_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.top_collectors(_t(spark, data_dir), "COL")
 
 
+def collector_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every collectible bought, with its item, colour and the buyer's name and phone."""
+    return variants.collector_purchases(_t(spark, data_dir), "COL", "Harbor's ")
+
+
 def collection_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer, the share of the brand's collectible variants owned."""
     return variants.collection_progress(_t(spark, data_dir), "COL", "Harbor's ")

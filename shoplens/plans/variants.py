@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import epoch_seconds
 from shoplens.functions.text import first_bracket, item_of, replace_first, word_alternation
 from shoplens.operators.relational import (
-    attach, catalogued_lines, distinct_orders, sales_lines, top_k, zero_if_null,
+    attach, catalogued_lines, customer_orders, distinct_orders, sales_lines, top_k, zero_if_null,
 )
 
 #: Colour words that mark a product as a coloured good.
@@ -144,6 +144,37 @@ WHERE starts_with(p.sku, 'COL') GROUP BY c.name, c.phone
 """
 
 
+def collector_purchases(t, sku_prefix: str = "COL", brand: str = "Harbor's ") -> DataFrame:
+    """Every line of a product class with its item, colour and buyer.
+
+    Item and colour are parsed as in ``variant_catalog``; other brands keep
+    their name in the item.  Repeat purchases are rows of their own.
+    """
+    goods = parse_variants(t.products, sku_prefix, brand)
+    buyers = customer_orders(t.store_orders, t.customers, (), ("name", "phone"))
+    return (catalogued_lines(t.order_items, goods, ["item", "color"])
+            .join(buyers, "orderid", "inner").select("name", "item", "color", "phone"))
+
+
+COLLECTOR_PURCHASES_SQL = """
+WITH d AS (
+  SELECT sku, CASE WHEN strpos("desc", ')') > 0
+                   THEN substr("desc", 1, strpos("desc", ')') - 1) || substr("desc", strpos("desc", ')') + 1)
+                   ELSE "desc" END AS d1
+  FROM products WHERE starts_with(sku, 'COL')),
+e AS (
+  SELECT sku, CASE WHEN strpos(d1, 'Harbor''s ') > 0
+                   THEN substr(d1, 1, strpos(d1, 'Harbor''s ') - 1) || substr(d1, strpos(d1, 'Harbor''s ') + 9)
+                   ELSE d1 END AS d2
+  FROM d),
+p AS (SELECT sku, string_split(d2, ' (') AS parts FROM e),
+o AS (SELECT DISTINCT orderid, customerid FROM store_orders)
+SELECT c.name, p.parts[1] AS item, p.parts[2] AS color, c.phone
+FROM order_items l JOIN p ON l.sku = p.sku JOIN o ON l.orderid = o.orderid
+JOIN customers c ON c.customerid = o.customerid
+"""
+
+
 def order_baskets(t) -> DataFrame:
     """Each order's catalogued lines rolled up: sorted descriptions (one per
     line), total quantity and line count.  A group is one order's lines."""

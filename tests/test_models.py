@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.operators.relational import catalogued_lines, distinct_orders
+from shoplens.plans.models import segment_features
 from shoplens.sources.tables import load_tables
+from tests.helpers import table, ts
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,20 @@ def test_segments_cover_customers(spark, folder):
     assert seg.select("customerid").distinct().count() == seg.count()
 
 
+def test_segment_features_follow_the_catalogue_and_the_date(spark, bundle):
+    t = bundle(
+        customers=table(spark, "customers", [{"customerid": 1}]),
+        products=table(spark, "products", [{"sku": "NEW0001"}, {"sku": "PET0001"}]),
+        store_orders=table(spark, "store_orders", [
+            {"orderid": 1, "customerid": 1, "ordered": ts("2023-01-05 10:00:00")},
+            {"orderid": 2, "customerid": 1, "ordered": ts("2023-02-05 10:00:00")}]),
+        order_items=table(spark, "order_items", [
+            {"orderid": 1, "sku": "NEW0001", "qty": 3}, {"orderid": 1, "sku": "PET0001", "qty": 1},
+            {"orderid": 2, "sku": "PET0001", "qty": 9}]))
+    row = segment_features(t, "2023-02-01").first()
+    assert (row.share_NEW, row.share_PET, row.n_orders) == (0.75, 0.25, 1)
+
+
 def test_recommendations_are_unbought(spark, folder):
     recs = jobs.product_recommendations(spark, folder)
     t = load_tables(spark, folder, [])
