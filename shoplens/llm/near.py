@@ -122,11 +122,12 @@ def node_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``_id``, null included, is in ``ids``.
+    """The rows of ``docs`` whose ``_id``, null included, is in the distinct ``ids``.
 
     A broadcast table of ``SCREEN_BITS`` bits drops most other rows first, so
     that their texts are not shuffled.  It has a fixed size: with very many ids
-    it drops fewer rows, and the join that follows decides in any case.
+    it drops fewer rows, and the join that follows decides in any case.  That is
+    an inner join, as Spark would move a semi join below the screen.
     """
     slot = F.pmod(F.xxhash64("_id"), F.lit(SCREEN_BITS))
     word, place = F.shiftright(slot, 6), (slot % 64).cast("int")
@@ -135,7 +136,7 @@ def _rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     likely = (docs.withColumn("_word", word).join(F.broadcast(table), "_word")
               .where(F.getbit("_bits", place) == 1).select(*docs.columns))
     ids = ids.select(F.col("_id").alias("_wanted"))
-    return likely.join(ids, likely["_id"].eqNullSafe(ids["_wanted"]), "left_semi")
+    return likely.join(ids, likely["_id"].eqNullSafe(ids["_wanted"])).drop("_wanted")
 
 
 def _screen(pairs: DataFrame, marks: DataFrame, least: float) -> DataFrame:
