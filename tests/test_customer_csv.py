@@ -156,3 +156,12 @@ def test_long_and_inner_quotes(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     got = {r.line_no: (r.name, r.reason) for r in label_customer_lines(lines).collect()}
     assert got[2] == (long_name, None) and got[3] == ('Ann "Annie" Lee', None) and got[4][1] is not None
+
+
+def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
+    from shoplens.sources.tables import csv_scan
+
+    (tmp_path / "t.csv").write_text('sku,qty,price,day\n"A ""1""",2,1.5,2023-01-02\nB,30,2,2023-01-03\n')
+    found = csv_scan(spark, str(tmp_path / "t.csv"))
+    assert [t for _, t in found.dtypes] == ["string", "int", "double", "date"]
+    assert found.orderBy("qty").first().sku == 'A "1"'

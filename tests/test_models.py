@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.operators.relational import catalogued_lines, distinct_orders
-from shoplens.plans.models import segment_features
+from shoplens.plans.models import category_demand_forecast, product_recommendations, segment_features
 from shoplens.sources.tables import load_tables
 from tests.helpers import table, ts
 
@@ -123,3 +123,25 @@ def test_segments_are_separated(spark, folder):
     raw = VectorAssembler(inputCols=["r", "f", "m", *shares], outputCol="raw").transform(logged)
     feats = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(raw).transform(raw)
     assert ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(feats) >= 0.2
+
+
+def test_forecast_uses_older_sales_of_a_quiet_category(spark, bundle):
+    t = bundle(
+        store_orders=table(spark, "store_orders", [{"orderid": 1, "customerid": 1, "ordered": ts("2021-04-10 10:00:00")}]),
+        order_items=table(spark, "order_items", [{"orderid": 1, "sku": "OLD0001", "qty": 730}]))
+    rows = category_demand_forecast(t, "2023-04-01", months=1).collect()
+    assert [(r.category, r.forecast, r.actual) for r in rows] == [("OLD", 30.0, 0)]
+
+
+def test_recommendations_take_large_customer_ids(spark, bundle):
+    skus, first = ["PET0001", "PET0002", "PET0003", "PET0004"], 2 ** 40
+    bought = {first: skus[:1], first + 1: skus[:2], first + 2: skus[:3]}
+    t = bundle(
+        products=table(spark, "products", [{"sku": s} for s in skus]),
+        store_orders=table(spark, "store_orders", [
+            {"orderid": i, "customerid": c, "ordered": ts("2023-01-05 10:00:00")} for i, c in enumerate(bought)]),
+        order_items=table(spark, "order_items", [
+            {"orderid": i, "sku": s, "qty": 1} for i, c in enumerate(bought) for s in bought[c]]))
+    found = {(r.customerid, r.sku) for r in product_recommendations(t, k=5).collect()}
+    # PET0004 was never bought, so the model knows nothing about it.
+    assert found == {(c, s) for c in bought for s in skus[:3] if s not in bought[c]}
