@@ -96,7 +96,7 @@ def _encode_each(tokenizer, texts: list[str], known: dict | None = None,
     else:
         found = list(map(known.get, texts))
         new = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(new, _encode_new(tokenizer, [texts[i] for i in new], 1024)):
+        for i, ids in zip(new, _encode_new(tokenizer, [texts[i] for i in new], 64)):
             found[i] = ids
             if common[i] and len(known) < KNOWN_PIECES:
                 known[texts[i]] = ids
