@@ -45,13 +45,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that occur elsewhere; a document left empty goes.
+    """Cut passages of over 50 words, or of 400 bytes, that occur elsewhere; a document left empty goes.
 
-    A character cut in half by the edge of a passage goes with it.
+    Words count as seven bytes at least, so that with the gaps between them 51
+    words reach 400 bytes, however short they are.  A character cut in half by
+    the edge of a passage goes with it.
     """
     left = F.col("remains").cast("string")
     text = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(F.make_valid_utf8(left), F.lit("�"), F.lit("")))
-    return _with_text(repeats.remove_repeats(docs).where(F.octet_length("remains") > 0), text, docs.columns)
+    left_over = repeats.remove_repeats(docs, least_word=7).where(F.octet_length("remains") > 0)
+    return _with_text(left_over, text, docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,17 +23,49 @@ from shoplens.llm.tables import written
 from shoplens.llm.tokens import bounded_slices
 
 GRAM = 16
+#: Grams of widened texts are longer, so that they still span three words.
+WIDE_GRAM = 24
 BLOCK_BYTES = 2 << 20
 #: Distinct segments under one key that an index block takes; beyond, windows are counted one by one.
 KEY_SEGMENTS = 2048
 _SPANS = "array<struct<start:int,end:int>>"
+#: Letters and digits by their UTF-8 bytes; all bytes beyond ASCII count as letters.
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: Fills up short words; UTF-8 never has this byte.
+_FILL = 255
 
 
-def window_keys(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def widened(text: str | None, least_word: int) -> tuple[bytes, np.ndarray | None]:
+    """The text's bytes with each word filled up to ``least_word`` bytes.
+
+    The second value has the place of every byte, and of the end, in the text
+    as it was; fill bytes have that of their word's end.  It is None if nothing
+    is filled up.
+    """
+    raw = (text or "").encode()
+    if least_word <= 1:
+        return raw, None
+    data = np.frombuffer(raw, np.uint8)
+    inside = np.concatenate([[False], _IN_WORD[data], [False]])
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1])
+    ends = np.flatnonzero(inside[:-1] & ~inside[1:])
+    copies = np.ones(len(data), np.int64)
+    copies[ends - 1] += np.maximum(least_word - (ends - starts), 0)
+    wide = np.full(copies.sum(), _FILL, np.uint8)
+    places = np.repeat(np.arange(1, len(data) + 1), copies)
+    at = np.cumsum(copies) - copies
+    wide[at] = data
+    places[at] -= 1
+    return wide.tobytes(), np.append(places, len(data))
+
+
+def window_keys(data: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
     """The least gram hash inside each window of ``length`` bytes, and all gram hashes."""
     eights = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64).ravel()
-    grams = mix(mix(eights[:-8]) + eights[8:])
-    width, count = length - GRAM + 1, len(data) - length + 1
+    grams = mix(eights[:len(data) - gram + 1])
+    for i in range(8, gram, 8):
+        grams = mix(grams + eights[i:i + len(grams)])
+    width, count = length - gram + 1, len(data) - length + 1
     padded = np.full(-(-len(grams) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     padded[:len(grams)] = grams
     rows = padded.reshape(-1, width)
@@ -47,25 +79,27 @@ def _document(id_col: str) -> Column:
     return F.xxhash64(F.col(id_col).cast("string"), "text")
 
 
-def _segments(docs: DataFrame, length: int) -> DataFrame:
+def _segments(docs: DataFrame, length: int, least_word: int) -> DataFrame:
     """``(doc, key, digest, start, windows, again)`` per stretch of windows with one key.
 
     ``again`` tells that the key's gram recurs inside the stretch, as it must
     where a stretch repeats itself.
     """
+    gram = GRAM if least_word <= 1 else WIDE_GRAM
+
     def run(batches):
         for batch in bounded_slices(batches, "text"):
             docs_, keys, digests, starts, counts, again = [], [], [], [], [], []
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
-                raw = (text or "").encode()
+                raw, _ = widened(text, least_word)
                 if len(raw) < length:
                     continue
-                key, grams = window_keys(np.frombuffer(raw, np.uint8), length)
+                key, grams = window_keys(np.frombuffer(raw, np.uint8), length, gram)
                 start = np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1])
                 count = np.diff(np.append(start, len(key)))
                 digests += [xxhash.xxh3_64_intdigest(raw[s:s + n + length - 1]) - 2 ** 63
                             for s, n in zip(start.tolist(), count.tolist())]
-                again += [np.count_nonzero(grams[s:s + n + length - GRAM] == key[s]) > 1
+                again += [np.count_nonzero(grams[s:s + n + length - gram] == key[s]) > 1
                           for s, n in zip(start.tolist(), count.tolist())]
                 docs_.append(np.full(len(start), doc, np.int64))
                 keys.append(key[start].view(np.int64))
@@ -221,13 +255,14 @@ def _count_windows(texts: DataFrame, length: int) -> DataFrame:
                  .alias("spans")))
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", least_word: int = 1) -> DataFrame:
     """``(doc, spans)`` for documents with repeated strings; spans may overlap.
 
-    ``doc`` is the digest of a row's id and text.
+    ``doc`` is the digest of a row's id and text.  Spans count the bytes of the
+    text as :func:`widened` by ``least_word``.
     """
     texts = docs.select(_document(id_col).alias("doc"), "text")
-    segments = written(_segments(texts, length), "segments")
+    segments = written(_segments(texts, length, least_word), "segments")
     distinct = segments.groupBy("key", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "start", "windows")).alias("at"),
         F.bool_or("again").alias("again"))
@@ -241,7 +276,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -
         for batch in batches:
             rows = []
             for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
-                raw = text.encode()
+                raw, _ = widened(text, least_word)
                 rows += [(c["key"], c["digest"], c["n"], c["kinds"],
                           raw[c["start"]:c["start"] + c["windows"] + length - 1]) for c in cuts]
             columns = zip(*rows) if rows else [[]] * 5
@@ -260,15 +295,18 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -
             .groupBy("doc").agg(F.flatten(F.collect_set(shifted)).alias("spans")))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", least_word: int = 1) -> DataFrame:
     """Add ``removed``, the spans of repeated bytes, and ``remains``, the other bytes.
 
     A byte is removed if a string of ``length`` UTF-8 bytes that covers it also
     starts anywhere else in the texts; matches never cross texts.  ``removed``
     has merged, sorted ``(start, end)`` spans.  Null texts count as empty,
     every row of repeated rows is a copy of the others, and all columns stay.
+
+    A word of fewer than ``least_word`` bytes counts as that many, so that a
+    passage of many short words is as long as one of fewer long words.
     """
-    found = repeated_spans(docs, length, id_col)
+    found = repeated_spans(docs, length, id_col, least_word)
     columns = [c for c in docs.columns if c not in ("removed", "remains")]
     joined = (docs.select(*columns, _document(id_col).alias("_doc"))
               .join(found.select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans")), "_doc", "left"))
@@ -279,6 +317,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
                 raw = (text or "").encode()
                 merged = merge_spans([(s["start"], s["end"]) for s in spans or []])
+                if merged and least_word > 1:
+                    _, places = widened(text, least_word)
+                    merged = merge_spans([(int(places[a]), int(places[b])) for a, b in merged])
                 edges = [0, *(x for s in merged for x in s), len(raw)]
                 removed.append([{"start": a, "end": b} for a, b in merged])
                 remains.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))

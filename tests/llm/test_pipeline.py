@@ -32,3 +32,14 @@ def test_stages_in_order(spark, tmp_path):
     assert text[5] == texts[5]
     assert "Second" in text[2] and passage[50:90] not in text[2] + text[3]
     assert text[4].endswith(" [SECRET]' é")
+
+
+def test_passages_of_short_words_are_cut(spark):
+    rng = random.Random(7)
+    prose = lambda n, low, high: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(low, high))) for _ in range(n))
+    passage, brief = prose(51, 1, 3), prose(40, 2, 6)
+    own = [prose(60, 4, 9) for _ in range(5)]
+    texts = [f"{own[0]} ({passage}). {own[1]}", f"{passage}\n{own[2]}", f"{own[3]} {brief}.", f"{brief}, {own[4]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {0: f"{own[0]} (). {own[1]}", 1: f"\n{own[2]}", 2: texts[2], 3: texts[3]}

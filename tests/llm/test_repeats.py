@@ -59,3 +59,10 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted(len(r.remains) for r in repeats.remove_repeats(docs, 40).collect())
     assert got == [0, 0, 30]
     assert repeats.remove_repeats(docs.limit(0), 40).count() == 0
+
+
+def test_short_words_are_filled_up():
+    wide, places = repeats.widened("a bcd, é", 3)
+    assert wide == b"a\xff\xff bcd, \xc3\xa9\xff"
+    assert places.tolist() == [0, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 9]
+    assert repeats.widened(None, 3)[0] == b""
