@@ -33,3 +33,28 @@ def test_template_finds_an_unnamed_article(spark):
     for r in pages.extract_text(table).collect():
         line = " ".join([f"long words of page {r.page_id}"] * 20)
         assert r.text == f"{line}\n{line}"
+
+
+def texts_of(spark, html, n=6):
+    """Texts of ``n`` pages of one host; ``{0}`` is the page's number and ``{1}`` its own words."""
+    own = [" ".join(f"{w}{chr(97 + i)}" for w in ("river", "stone", "cloud", "meadow")) for i in range(n)]
+    rows = [(i, f"http://h.org/{i}", html.format(i, own[i])) for i in range(n)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return own, [r.text for r in pages.extract_text(table).orderBy("page_id").collect()]
+
+
+def test_text_repeated_by_every_page_is_template(spark):
+    own, got = texts_of(spark, "<body><article><h1>Part {0}</h1><p>{1}</p><div class=x7>Follow us in 2020</div>"
+                               "<p>More {1} {1}</p><p>Sent from here</p></article></body>")
+    assert got == [f"Part {i}\n{w}\nMore {w} {w}" for i, w in enumerate(own)]
+
+
+def test_names_of_link_targets_stay(spark):
+    own, got = texts_of(spark, "<article><h2 id='related-work'>On {1}</h2><section id=search><p>{1}</p></section>"
+                               "<div class=related>See {1}</div></article>")
+    assert got == [f"On {w}\n{w}" for w in own]
+
+
+def test_copies_of_one_article_stay(spark):
+    _, got = texts_of(spark, "<body><article><h1>Same</h1><p>The same words on every page</p></article></body>")
+    assert got == ["Same\nThe same words on every page"] * 6
