@@ -55,6 +55,12 @@ def test_names_of_link_targets_stay(spark):
     assert got == [f"On {w}\n{w}" for w in own]
 
 
+def test_text_beside_the_largest_container_stays(spark):
+    own, got = texts_of(spark, "<body><div class=top>Site</div><div class=wrap><h1>Title {1}</h1><p>Intro {1}</p>"
+                               "<div class=text><p>" + "{1} " * 30 + "</p></div></div><div class=end>End</div></body>")
+    assert got == [f"Title {w}\nIntro {w}\n" + " ".join([w] * 30) for w in own]
+
+
 def test_copies_of_one_article_stay(spark):
     _, got = texts_of(spark, "<body><article><h1>Same</h1><p>The same words on every page</p></article></body>")
     assert got == ["Same\nThe same words on every page"] * 6
