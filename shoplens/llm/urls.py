@@ -40,27 +40,27 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return F.coalesce(*tests) if tests else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def add_templates(urls: DataFrame, min_share: float = 0.02, min_rows: int = 20) -> DataFrame:
+def add_templates(urls: DataFrame, min_rows: int = 20) -> DataFrame:
     """Add ``template``: the nodes from the host's root to the url's own, as an array.
 
-    ``urls`` has ``host`` and ``path``.  A segment stays literal if it makes up
-    ``min_share`` of the host's urls at its place and occurs ``min_rows``
-    times; at most ``1 / min_share`` segments per place do, so each host's list
-    stays small.  Other segments become ``*``.
+    ``urls`` has ``host`` and ``path``.  A segment stays literal if ``min_rows``
+    of the host's urls have it at its place, whatever the host's size, so a
+    small section of a large host is judged like one of a small host.  Other
+    segments become ``*``.
     """
     parts = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
-    places = urls.select("host", F.posexplode(parts).alias("place", "segment"))
-    counts = places.groupBy("host", "place", "segment").count()
-    totals = counts.groupBy("host", "place").agg(F.sum("count").alias("total"))
-    literals = (counts.where(F.col("count") >= min_rows).join(totals, ["host", "place"])
-                .where(F.col("count") >= min_share * F.col("total"))
-                .groupBy("host").agg(F.collect_list(F.concat_ws("/", "place", "segment")).alias("_literals")))
-    named = F.transform(parts, lambda s, i: F.when(
-        F.array_contains("_literals", F.concat_ws("/", i, s)), s).otherwise("*"))
-    nodes = F.transform(F.sequence(F.lit(0), F.size("_parts")),
-                        lambda n: F.concat_ws("/", F.slice("_parts", 1, n)))
-    return (urls.join(literals, "host", "left").withColumn("_parts", named)
-            .withColumn("template", nodes).drop("_literals", "_parts"))
+    places = (urls.groupBy("host", "path").agg(F.count("*").alias("rows"))
+              .select("host", "path", "rows", F.posexplode(parts).alias("place", "segment")))
+    literals = (places.groupBy("host", "place", "segment").agg(F.sum("rows").alias("total"))
+                .where(F.col("total") >= min_rows)
+                .select("host", "place", "segment", F.col("segment").alias("literal")))
+    named = F.struct("place", F.coalesce("literal", F.lit("*")).alias("name"))
+    nodes = F.transform(F.sequence(F.lit(0), F.size("parts")),
+                        lambda n: F.concat_ws("/", F.slice("parts.name", 1, n)))
+    templates = (places.join(literals, ["host", "place", "segment"], "left")
+                 .groupBy("host", "path").agg(F.sort_array(F.collect_list(named)).alias("parts"))
+                 .select("host", "path", nodes.alias("template")))
+    return urls.drop("template").join(templates, ["host", "path"])
 
 
 def template_verdicts(urls: DataFrame, min_purity: float = 0.5, prior_rows: float = 10.0,

@@ -41,3 +41,11 @@ def test_like_branches_merge(spark):
     frame = urls.add_templates(spark.createDataFrame(rows, "host string, path string, good int"))
     purity = {r.purity for r in urls.template_verdicts(frame).collect()}
     assert len(purity) == 1
+
+
+def test_small_section_of_a_large_host_is_rejected(spark):
+    rows = [(i, f"http://big.net/{'spam' if i % 100 == 0 else 'news'}/{i}.html") for i in range(4000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i % 100 > 0)) for i in range(0, 4000, 4)], "page_id long, good int")
+    got = urls.judge_urls(pages, labels, []).groupBy("template", "verdict").count().collect()
+    assert {tuple(r) for r in got} == {("news/*", "allow", 3960), ("spam/*", "block", 40)}
