@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, idfile, near, packing, pages, quality, repeats, secrets, urls, vectors
+from shoplens.llm import bpe, classifier, idfile, near, packing, pages, quality, repeats, secrets, urls, vectors
 from shoplens.llm.tokens import vocabulary_path
 from shoplens.session import job_dir
 
@@ -122,3 +122,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all embeddings of one label whose cosine is at least 0.93."""
     return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality; a third of the ids is held out from the labels learned."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("good"))
+    return classifier.score_documents(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
