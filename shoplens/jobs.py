@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import baskets, behavior, customers, identity, models, orders, quality, sales, sketches, variants
+from shoplens.plans import (
+    baskets, behavior, cases, customers, identity, models, orders, quality, sales, sketches, variants, webshop)
 from shoplens.session import job_dir, run_output, shared_dir
 from shoplens.sources.tables import RETAIL_TABLES, load_tables, table_load_report
 from shoplens.streaming import lines as line_streams
@@ -22,6 +23,8 @@ ANCHOR_NAME = "Lorna Quistgaard"
 ANCHOR_ID = 1002
 AS_OF_AGE = "2023-12-15"
 AS_OF_RFM = "2023-07-01"
+#: Names the published runs over the tables as they stand.
+NIGHT = "2023-06-30"
 
 
 def _t(spark: SparkSession, data_dir: str):
@@ -87,6 +90,11 @@ def namesake_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.namesake_pairs(_t(spark, data_dir).customers)
 
 
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's three nearest other customers."""
+    return identity.nearest_neighbors(_t(spark, data_dir).customers, k=3)
+
+
 def buyers_by_initials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coffee lines of 2017 deli orders bought by customers with initials DS."""
     return identity.buyers_by_initials(_t(spark, data_dir), "DS", 2017, "DLI", "Coffee")
@@ -347,6 +355,11 @@ def lapsed_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.lapsed_regulars(_t(spark, data_dir), steady_months=6, gap_months=3)
 
 
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and items waiting to be shipped at every hour."""
+    return orders.open_order_backlog(_t(spark, data_dir))
+
+
 def order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders grouped into sessions split by 30-minute gaps."""
     return orders.order_sessions(_t(spark, data_dir), gap_minutes=30)
@@ -386,6 +399,11 @@ def heavy_hitter_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitter_skus(_t(spark, data_dir).order_items)
 
 
+def rolling_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers of the last 28 days, from stored daily summaries."""
+    return sketches.rolling_distinct_buyers(_t(spark, data_dir), days=28)
+
+
 # --- customer updates -------------------------------------------------------------
 
 def customer_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,6 +416,16 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_upsert(_t(spark, data_dir))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every version of each customer's record."""
+    return customers.customer_history(_t(spark, data_dir))
+
+
+def customer_update_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers that the update files added or changed, before and after."""
+    return customers.customer_update_diff(_t(spark, data_dir))
+
+
 # --- learned analyses -------------------------------------------------------------
 
 def repeat_buyer_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,3 +492,33 @@ def early_pastry_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_streams.early_pastry_alerts_stream(
         spark, f"{data_dir}/store_orders.parquet", f"{data_dir}/order_items.parquet",
         _t(spark, data_dir).products, f"{root}/alerts", f"{root}/checkpoint")
+
+
+# --- both shops -------------------------------------------------------------------
+
+def web_purchase_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web purchase at the price the store last charged for the product."""
+    return webshop.web_purchase_values(_t(spark, data_dir))
+
+
+def joint_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web purchases and store orders that could have shared a parcel."""
+    return webshop.joint_shipments(_t(spark, data_dir), web_wait_hours=24)
+
+
+def sales_ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the sales of both shops as one priced table."""
+    return webshop.sales_ledger_build(_t(spark, data_dir), run_output(spark, "sales_ledger"), NIGHT)
+
+
+def nightly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes current customers and clean sales lines in one repeatable run."""
+    return customers.nightly_sales_refresh(_t(spark, data_dir), run_output(spark, "nightly_sales"), NIGHT)
+
+
+def case_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the eight investigations and lists everyone they point to."""
+    steps = (vanity_phone_match, buyers_by_initials, birth_cohort_neighbors, repeat_window_buyers,
+             top_segment_buyers, below_cost_buyers, nearest_variant_purchase, complete_set_owners)
+    return cases.case_report(_t(spark, data_dir).customers, [(s.__name__, s(spark, data_dir)) for s in steps],
+                             run_output(spark, "case_report"))

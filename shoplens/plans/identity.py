@@ -14,6 +14,7 @@ from shoplens.functions.text import (
     trim_space,
 )
 from shoplens.operators.graph import connected_components
+from shoplens.operators.nearest import nearest
 from shoplens.operators.relational import contains_none, distinct_orders, expect_one, sales_lines
 from shoplens.sources.tables import RetailTables
 
@@ -326,3 +327,19 @@ SELECT c.customerid, c.name, c.birthdate, o.orderid, o.ordered
 FROM o JOIN customers c USING (customerid)
 WHERE c.birthdate IS NOT NULL AND month(o.ordered) = month(c.birthdate) AND day(o.ordered) = day(c.birthdate)
 """
+
+
+def nearest_neighbors(customers: DataFrame, k: int = 3) -> DataFrame:
+    """Each customer's ``k`` nearest other customers by home location, in whole metres."""
+    return nearest(customers, "customerid", k)
+
+
+NEAREST_NEIGHBORS_SQL = """
+WITH h AS (SELECT customerid, lat, long FROM customers WHERE lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180),
+d AS (SELECT a.customerid, b.customerid AS neighbor_id, CAST(round(2 * 6371000 * asin(sqrt(least(1,
+             pow(sin(radians(b.lat - a.lat) / 2), 2) + cos(radians(a.lat)) * cos(radians(b.lat))
+             * pow(sin(radians(b.long - a.long) / 2), 2))))) AS BIGINT) AS distance_m
+      FROM h a JOIN h b ON a.customerid <> b.customerid)
+SELECT customerid, CAST(row_number() OVER w AS INT) AS rank, neighbor_id, distance_m
+FROM d WINDOW w AS (PARTITION BY customerid ORDER BY distance_m, neighbor_id) QUALIFY row_number() OVER w <= 3
+"""

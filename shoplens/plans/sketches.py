@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.relational import distinct_orders
 from shoplens.operators.sketches import distinct_count_sketch, heavy_hitters
+from shoplens.session import run_output
 
 
 def approx_distinct_buyers_per_sku(t, lg_k: int = 14) -> DataFrame:
@@ -39,3 +40,30 @@ def heavy_hitter_skus(order_items: DataFrame, report_share: float = 0.0075) -> D
     top = heavy_hitters(order_items, "sku")
     return (top.select(F.col("value").alias("sku"), (F.col("count") / F.col("rows")).alias("share_est"))
             .where(F.col("share_est") >= report_share))
+
+
+def daily_buyer_sketches(t, lg_k: int = 14) -> DataFrame:
+    """``(day, sketch)``: one mergeable summary of fixed size of each day's buyers."""
+    days = t.store_orders.select(F.to_date("ordered").alias("day"), "customerid")
+    return distinct_count_sketch(days, "day", "customerid", lg_k).select("day", "sketch")
+
+
+def distinct_over_days(daily: DataFrame, days: int) -> DataFrame:
+    """Estimated distinct values of the last ``days`` days for every date, from stored daily sketches.
+
+    Dates without a sketch count as empty.
+    """
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    dates = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    # A day's sketch counts on its date and the following ones.
+    reach = daily.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "sketch")
+    merged = reach.groupBy("day").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+    return dates.join(merged, "day", "left").select(
+        "day", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("estimate"))
+
+
+def rolling_distinct_buyers(t, out_path: str | None = None, days: int = 28) -> DataFrame:
+    """Write the daily summaries of buyers and answer every ``days``-day window from them alone."""
+    path = out_path or run_output(t.spark, "daily_buyers")
+    daily_buyer_sketches(t).write.mode("errorifexists").parquet(path)
+    return distinct_over_days(t.spark.read.parquet(path), days).withColumnRenamed("estimate", "buyers_est")

@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import trim_space
 from shoplens.sources.tables import CUSTOMER_COLUMNS, SCHEMAS
 
-# A comma outside double quotes: followed by an even number of quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field behind it.  Possessive loops need no stack, however
+# long a quoted field is; one that is not closed properly ends at the next comma.
+_FIELD = r'(?s),(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 # A well-formed field: text that does not start with a quote, or a quoted
-# field whose inner quotes are doubled.  Possessive loops need no stack.
-_FIELD_OK = r'^(?s)(?:(?!").*+|"[^"]*+(?:""[^"]*+)*+")$'
-_INTEGER = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+# field whose inner quotes are doubled.
+_FIELD_OK = r'(?s)\A(?:(?!").*+|"[^"]*+(?:""[^"]*+)*+")\z'
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 TYPED_COLUMNS = ["file_name", "line_no", *CUSTOMER_COLUMNS]
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
+    inner = field.substr(F.lit(2), F.length(field) - 2)
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     text = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
@@ -46,8 +47,8 @@ def label_customer_lines(lines: DataFrame) -> DataFrame:
                .select("file_name", F.col("line").alias("_header"),
                        F.split(F.col("line"), ",").alias("_names")))
     body = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
-    fields = F.split(F.col("line"), _FIELD_SPLIT, -1)
-    body = body.withColumn("_fields", fields)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), F.lit(0))
+    body = body.withColumn("_fields", F.transform(fields, lambda f: f.substr(F.lit(2), F.length(f))))
     raw = {c: F.get(F.col("_fields"), F.array_position(F.col("_names"), c).cast("int") - 1)
            for c in CUSTOMER_COLUMNS}
     body = body.select("file_name", "line_no", "line", "_header", "_names", "_fields",

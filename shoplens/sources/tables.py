@@ -54,6 +54,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
     ]),
+    "web_purchases": T.StructType([
+        T.StructField("purchaseid", T.LongType()),
+        T.StructField("customerid", T.LongType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("bought", T.TimestampNTZType()),
+    ]),
 }
 
 #: The four tables every analysis draws on.

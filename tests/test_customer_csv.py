@@ -152,10 +152,14 @@ def test_long_and_inner_quotes(spark):
     from shoplens.sources.tables import CUSTOMER_COLUMNS
     long_name = "x" * 50_000
     rows = [("f.csv", 1, ",".join(CUSTOMER_COLUMNS)), ("f.csv", 2, f'1,"{long_name}"' + "," * 7),
-            ("f.csv", 3, '2,Ann "Annie" Lee' + "," * 7), ("f.csv", 4, '3,"open' + "," * 7)]
+            ("f.csv", 3, '2,Ann "Annie" Lee' + "," * 7), ("f.csv", 4, '3,"open' + "," * 7),
+            ("f.csv", 5, f'4,"{long_name.replace("x", '""')}"' + "," * 7), ("f.csv", 6, '5,Loft 12" left' + "," * 7),
+            ("f.csv", 7, '6,"a"b' + "," * 7), ("f.csv", 8, '7,"a ""b"", c"' + "," * 7)]
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     got = {r.line_no: (r.name, r.reason) for r in label_customer_lines(lines).collect()}
     assert got[2] == (long_name, None) and got[3] == ('Ann "Annie" Lee', None) and got[4][1] is not None
+    assert got[5] == ('"' * 50_000, None) and got[6] == ('Loft 12" left', None)
+    assert got[7][1] == "bad_quoting" and got[8] == ('a "b", c', None)
 
 
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):

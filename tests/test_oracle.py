@@ -13,8 +13,8 @@ import pytest
 
 from shoplens import jobs
 
-MODULES = ["identity", "behavior", "variants", "sales", "quality", "orders", "baskets"]
-TABLES = ["customers", "store_orders", "order_items", "products", "name_terms", "customer_csv_lines"]
+MODULES = ["identity", "behavior", "variants", "sales", "quality", "orders", "baskets", "webshop"]
+TABLES = ["customers", "store_orders", "order_items", "products", "name_terms", "customer_csv_lines", "web_purchases"]
 
 
 def sql_statements():

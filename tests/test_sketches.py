@@ -1,5 +1,7 @@
 """Approximate answers stay inside their stated error bounds."""
 
+import datetime as dt
+
 import duckdb
 
 from shoplens import jobs
@@ -61,3 +63,19 @@ def test_heavy_hitters_with_few_counters(spark):
     assert None not in got and got["a"][1] == 1000
     for key, true in (("a", 500), ("b", 300)):
         assert abs(got[key][0] - true) <= 1000 * 3.5 / 64
+
+
+def test_rolling_buyers_from_stored_summaries(spark, data_root):
+    from shoplens.plans.sketches import rolling_distinct_buyers
+    from shoplens.sources.tables import load_tables
+
+    t = load_tables(spark, str(data_root / "sf0.01"), [])
+    by_day = {}
+    for r in t.store_orders.selectExpr("to_date(ordered) AS day", "customerid").distinct().collect():
+        by_day.setdefault(r.day, set()).add(r.customerid)
+    got = {r.day: r.buyers_est for r in rolling_distinct_buyers(t).collect()}
+    days = [min(by_day) + dt.timedelta(days=i) for i in range((max(by_day) - min(by_day)).days + 1)]
+    exact = {d: len(set().union(*(by_day.get(d - dt.timedelta(days=i), set()) for i in range(28)))) for d in days}
+    assert set(got) == set(days)
+    errors = [abs(got[d] - n) / n if n else got[d] for d, n in exact.items()]
+    assert max(errors) <= 0.1 and sum(errors) / len(errors) <= 0.03
