@@ -110,7 +110,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                        F.sha2("remains", 256).alias("kept_sha256"))
+                        F.sha2("remains", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("remains").cast("string")).alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,18 +120,21 @@ def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     Ranks of doubling prefix length settle the order; only ties are sorted again.
     """
     n = len(data)
-    where = np.arange(n)
     first = np.zeros(n, np.int64)
-    wide = np.concatenate([data.astype(np.int64) + 1, np.zeros(7, np.int64)])
+    left = ends - np.arange(n, dtype=np.int32)
     for i in range(7):
-        first = (first << 9) | np.where(where + i < ends, wide[i:i + n], 0)
-    order = np.argsort(first, kind="stable")
-    fresh = np.concatenate([[True], np.diff(first[order]) != 0])
-    slots, reach = where, 7
-    rank = np.empty(n, np.int64)
+        first <<= 9
+        inside = np.flatnonzero(left > i)
+        first[inside] |= data[inside + i].astype(np.int64) + 1
+    order = np.argsort(first, kind="stable").astype(np.int32)
+    first = first[order]
+    fresh = np.concatenate([[True], first[1:] != first[:-1]])
+    del first, left
+    slots, reach = np.arange(n, dtype=np.int32), 7
+    rank = np.empty(n, np.int32)
     while True:
         # A suffix ranks as the first slot of its group of ties.
-        heads = np.maximum.accumulate(np.where(fresh, np.arange(len(slots)), 0))
+        heads = np.maximum.accumulate(np.where(fresh, np.arange(len(slots), dtype=np.int32), 0))
         rank[order[slots]] = slots[heads]
         tied = ~fresh
         tied[:-1] |= ~fresh[1:]
@@ -141,19 +144,29 @@ def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         at = order[slots]
         after = at + reach
         # Beyond its end a suffix is below all others, and distinct.
-        second = np.where(after < ends[at], rank[np.minimum(after, n - 1)] + n, at)
-        both = rank[at] * (2 * n) + second
+        second = np.where(after < ends[at], rank[np.minimum(after, n - 1)].astype(np.int64) + n, at)
+        both = rank[at] * np.int64(2 * n) + second
         sort = np.argsort(both, kind="stable")
         order[slots] = at[sort]
-        fresh = np.concatenate([[True], np.diff(both[sort]) != 0])
+        both = both[sort]
+        fresh = np.concatenate([[True], both[1:] != both[:-1]])
         reach *= 2
 
 
+#: Pairs of suffixes that are compared at once.
+PAIRS = 16_384
+
+
 def _common(data: np.ndarray, ends: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Length of the common prefix of the suffixes at ``a`` and at ``b``."""
+    return np.concatenate([np.zeros(0, np.int32), *(
+        _common_slice(data, ends, a[i:i + PAIRS], b[i:i + PAIRS]) for i in range(0, len(a), PAIRS))])
+
+
+def _common_slice(data: np.ndarray, ends: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     room = np.minimum(ends[a] - a, ends[b] - b)
-    size, open_ = np.zeros(len(a), np.int64), np.arange(len(a))
-    step = np.arange(64)
+    size, open_ = np.zeros(len(a), np.int32), np.arange(len(a))
+    step = np.arange(64, dtype=np.int32)
     while len(open_):
         x, y = a[open_] + size[open_], b[open_] + size[open_]
         same = (data[np.minimum(x[:, None] + step, len(data) - 1)]
@@ -172,10 +185,10 @@ def repeated_in_block(texts: list[bytes], counts: list[int], length: int) -> lis
     sizes = np.array([len(t) for t in texts], np.int64)
     begins = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.repeat(begins + sizes, sizes)
+    ends = np.repeat((begins + sizes).astype(np.int32), sizes)
     order = suffix_order(data, ends)
     # The transform: the byte before each suffix; a text's first suffix has none and ends a run.
-    previous = data[np.maximum(order - 1, 0)].astype(np.int64)
+    previous = data[np.maximum(order - 1, 0)].astype(np.int32)
     starts = np.isin(order, begins)
     previous[starts] = -1 - np.arange(starts.sum())
     bounds = np.flatnonzero(previous[1:] != previous[:-1])
