@@ -158,12 +158,13 @@ def register_views(tables: RetailTables, names: Iterable[str] | None = None) ->
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files with a header row and bind columns by header name.
 
-    A doubled quote inside a quoted field is one quote.  With a ``schema``,
+    A doubled quote inside a quoted field is one quote, and quoted fields may
+    hold line breaks, so a file is read by one task.  With a ``schema``,
     values are read as text and cast by column name, so the files may order
     their columns freely; a value that does not fit its type fails the job.
     Without one, Spark infers each column's type from all values.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("mode", "FAILFAST").option("inferSchema", schema is None).csv(path))
     if schema is None:
         return raw

@@ -13,12 +13,15 @@ before it are fixed.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.session import DEFAULT_CONF
+
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
 _COMMITS = "_commits"
@@ -94,3 +97,18 @@ def run_available(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (resumable from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, which keyed processors need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, DEFAULT_CONF[name])
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shoplens.functions.text import category_of
 from shoplens.sources.tables import SCHEMAS
-from shoplens.streaming.common import BATCH_COL, BatchOutput, read_batches, run_available, watch_path
+from shoplens.streaming.common import BATCH_COL, BatchOutput, read_batches, rocksdb_state, run_available, watch_path
 
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,22 +63,50 @@ def second_order_alerts(matched: DataFrame, min_orders: int = 2) -> DataFrame:
         "customerid", "n_orders", F.col("_second.ordered").alias("first_alert"))
 
 
+class _FirstMatch(StatefulProcessor):
+    """Gives each order once, as soon as both its row and a wanted line have come.
+
+    The state of an orderid is one small record: the order while it waits for
+    a line, the mark of a line that waits for its order, or that both have met.
+    It has no time limit, so the two may come any time apart.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "customerid long, ordered timestamp_ntz, has_order boolean, done boolean")
+
+    def handleInputRows(self, key, rows, timerValues):
+        customerid, ordered, has_order, done = self.seen.get() if self.seen.exists() else (None, None, False, False)
+        if done:
+            return
+        has_line = self.seen.exists() and not has_order
+        for row in rows:
+            if row.is_order:
+                customerid, ordered, has_order = row.customerid, row.ordered, True
+            else:
+                has_line = True
+        done = has_order and has_line
+        self.seen.update((customerid, ordered, has_order, done))
+        if done:
+            yield Row(orderid=key[0], customerid=customerid, ordered=ordered)
+
+    def close(self) -> None:
+        pass
+
+
 def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_source: str,
                                products: DataFrame, table: str, checkpoint: str,
                                sku_contains: str = "BKY", desc_lacks: str = "Bagel",
                                hours: tuple[int, int] = (0, 5), min_orders: int = 2,
-                               max_delay: str = "96 hours",
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for customers reaching ``min_orders`` early-morning pastry orders,
-    from the order and line streams joined on orderid.
-
-    Lines may arrive before or after their order, up to ``max_delay`` apart
-    in arrival time; both sides carry their arrival (micro-batch) time with
-    a watermark of ``max_delay``, which bounds the join state.  Matched
-    orders are de-duplicated by orderid in the stream's state, appended per
-    batch to a log laid out by customer hash bucket, and each batch rewrites
-    the alerts of the customers it touched, reading only their buckets.  The
-    latest alert per customer is the answer.
+    from the order and line streams matched on orderid.
+
+    Lines may arrive any time before or after their order, also across a stop
+    of the stream.  Only early orders and pastry lines are held, and copies of
+    either change nothing.  Matched orders are appended per batch to a log laid
+    out by customer hash bucket, and each batch rewrites the alerts of the
+    customers it touched, reading only their buckets.  The latest alert per
+    customer is the answer.
     """
     pastries = (products.where(F.col("sku").contains(sku_contains) & ~F.col("desc").contains(desc_lacks))
                 .select("sku"))
@@ -86,18 +115,13 @@ def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_so
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     orders = (reader.parquet(watch_path(orders_source))
               .where((F.hour("ordered") >= hours[0]) & (F.hour("ordered") < hours[1]))
-              .select("orderid", "customerid", "ordered", F.current_timestamp().alias("arrived"))
-              .withWatermark("arrived", max_delay).alias("o"))
+              .select("orderid", "customerid", "ordered", F.lit(True).alias("is_order")))
     lines = (line_stream(spark, lines_source, max_files_per_trigger)
              .join(pastries, "sku", "left_semi")
-             .select("orderid", F.current_timestamp().alias("arrived"))
-             .withWatermark("arrived", max_delay).alias("l"))
-    joined = (orders.join(lines, F.expr(
-        f"o.orderid = l.orderid AND l.arrived BETWEEN o.arrived - INTERVAL {max_delay} "
-        f"AND o.arrived + INTERVAL {max_delay}")).select("o.orderid", "o.customerid", "o.ordered")
-        # One state entry per matched order: repeats and extra pastry lines
-        # never reach the sink twice.
-        .dropDuplicates(["orderid"]))
+             .select("orderid", F.lit(None).cast("long").alias("customerid"),
+                     F.lit(None).cast("timestamp_ntz").alias("ordered"), F.lit(False).alias("is_order")))
+    matched = orders.unionByName(lines).groupBy("orderid").transformWithState(
+        _FirstMatch(), _MATCHED, outputMode="append", timeMode="none")
     bucket_field = T.StructField("bucket", T.IntegerType())
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -110,12 +134,13 @@ def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_so
         earlier = (read_batches(spark, table, "matched", _MATCHED, batch_id, extra_partitions=(bucket_field,))
                    .where(F.col("bucket").isin(touched_buckets)).select(*_MATCHED.fieldNames()))
         touched = new.select("customerid").distinct()
-        matched = earlier.unionByName(new.select(*_MATCHED.fieldNames())).join(touched, "customerid", "left_semi")
-        out.write("alerts", second_order_alerts(matched, min_orders))
+        of_touched = earlier.unionByName(new.select(*_MATCHED.fieldNames())).join(touched, "customerid", "left_semi")
+        out.write("alerts", second_order_alerts(of_touched, min_orders))
         out.commit()
         new.unpersist()
 
-    run_available(joined.writeStream.foreachBatch(write), checkpoint)
+    with rocksdb_state(spark):
+        run_available(matched.writeStream.foreachBatch(write), checkpoint)
     return latest_alerts(spark, table)
 
 
