@@ -38,6 +38,8 @@ _SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "spo
                "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "masthead", "cookie", "cookies",
                "consent", "notice", "popup", "modal", "newsletter", "subscribe", "share", "social", "related",
                "comment", "comments", "disqus", "search", "complementary", "contentinfo"}
+#: Those of them that also name parts of an article, such as a table of dishes, and so tell nothing inside one.
+_ARTICLE_WORDS = {"menu", "search"}
 
 
 def _words(names: list[str]) -> set[str]:
@@ -89,6 +91,8 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
         inside = bool(stack and stack[-1][2])
         in_article = any(tag in _ARTICLES for tag, _, _ in stack)
         words = _words([v for k, v in names if not (in_article and k.lower() == "id")]) if name not in _HEADINGS else set()
+        if in_article:
+            words -= _ARTICLE_WORDS
         side = (inside or name in _SIDE_TAGS or not _SIDE_WORDS.isdisjoint(words)
                 or (not in_article and "header" in (name, *words)))
         if side or name in _CONTAINERS:
@@ -100,9 +104,9 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     return blocks
 
 
-#: Kinds of tokens: texts without digits, texts with digits, texts with any digits; containers by the text
-#: directly in them, and articles.
-_PLAIN, _DIGITS, _ANY_DIGITS, _BOX, _ARTICLE = range(5)
+#: Kinds of tokens: texts without digits, texts with digits, texts with any digits, headings; containers by the
+#: text directly in them, and articles.
+_PLAIN, _DIGITS, _ANY_DIGITS, _HEADING, _BOX, _ARTICLE = range(6)
 
 
 def _article_of(path: tuple[str, ...]) -> tuple[str, ...]:
@@ -116,10 +120,12 @@ def _article_of(path: tuple[str, ...]) -> tuple[str, ...]:
 def _text_tokens(path: str, text: str, heading: bool) -> list[tuple[int, int]]:
     """``(kind, digest)`` of a text in its container; numbers in headings are never set aside."""
     digest = lambda kind, t: (kind, xxhash.xxh3_64_intdigest(f"{kind} {path}\n{t}") - 2 ** 63)
+    if heading:
+        return [digest(_HEADING, text)]
     masked, numbers = re.subn(r"\d+", "0", text)
     if not numbers:
         return [digest(_PLAIN, text)]
-    return [digest(_DIGITS, text)] + ([] if heading else [digest(_ANY_DIGITS, masked)])
+    return [digest(_DIGITS, text), digest(_ANY_DIGITS, masked)]
 
 
 def _page_tokens(pages: DataFrame) -> DataFrame:
@@ -166,7 +172,8 @@ def page_templates(pages: DataFrame, least_pages: int = 3, least_share: float =
     ``pages`` has ``host`` and ``html``.  A text is template if at least
     ``least_pages`` pages have its container and all of them have the text in
     it.  Texts that differ in numbers alone count as one where a container
-    holds nothing else.  If a container with half of the text is mostly the
+    holds nothing else, and only there can a heading be template: articles
+    often share headings such as "History" above texts of their own.  If a container with half of the text is mostly the
     same everywhere, the pages are copies of one article, and it stays.
     Articles hold ``least_share`` of their pages' text.
     """
@@ -177,9 +184,9 @@ def page_templates(pages: DataFrame, least_pages: int = 3, least_share: float =
     of_kind = lambda *kinds: F.col("kind").isin(*kinds)
     shared = (tokens.where(F.col("kind") < _BOX).drop("room").join(boxes, ["host", "path", "n"])
               .groupBy("host", "path", "direct", "room").agg(
-                  F.sum(F.when(of_kind(_PLAIN, _ANY_DIGITS), F.col("chars")).otherwise(0)).alias("same"),
+                  F.sum(F.when(of_kind(_PLAIN, _ANY_DIGITS, _HEADING), F.col("chars")).otherwise(0)).alias("same"),
                   F.collect_list(F.when(of_kind(_PLAIN, _DIGITS), F.col("token"))).alias("exact"),
-                  F.collect_list(F.when(of_kind(_ANY_DIGITS), F.col("token"))).alias("loose"))
+                  F.collect_list(F.when(of_kind(_ANY_DIGITS, _HEADING), F.col("token"))).alias("loose"))
               .where("not (2 * direct >= room and 2 * same >= direct)")
               .select("host", F.when(F.col("same") == F.col("direct"), F.concat("exact", "loose"))
                       .otherwise(F.col("exact")).alias("texts"), F.lit(None).cast("string").alias("article")))

@@ -2,9 +2,10 @@
 
 A neighbour graph starts from blocks of vectors that lie on the same side of
 random planes, and improves by comparing neighbours of neighbours.  Lists in
-which every neighbour is a near-duplicate double in length.  An audit compares
-a fixed number of vectors with all others; until it finds nothing missing, more
-rounds follow.  Links are then counted exactly inside each component.
+which every neighbour is a near-duplicate double in length.  Rounds with new
+planes follow until one adds next to no groups, and an audit that compares a
+fixed number of vectors with all others finds nothing missing.  Links are then
+counted exactly inside each component.
 """
 
 from __future__ import annotations
@@ -85,10 +86,14 @@ def _nearest(pairs: DataFrame, nodes: DataFrame, percent: float) -> DataFrame:
                     F.when(full, 2 * F.col("k")).otherwise(F.col("k")).alias("k")))
 
 
-def _audit(nodes: DataFrame, parts: DataFrame, least: float) -> float:
-    """Share of the true links of ``AUDITED`` vectors that lie inside one component."""
+def _audit(nodes: DataFrame, parts: DataFrame, least: float, step: int) -> float:
+    """Mean share of their true links that ``AUDITED`` vectors have inside their component.
+
+    Only vectors with links count, each as one, so that a large group doesn't
+    hide the small ones.  Every ``step`` draws new vectors.
+    """
     known = nodes.join(parts, "node", "left").select("node", "label", "x", F.coalesce("component", "node").alias("part"))
-    sample = known.orderBy(F.xxhash64("node")).limit(AUDITED).collect()
+    sample = known.orderBy(F.xxhash64("node", F.lit(step))).limit(AUDITED).collect()
     if not sample:
         return 1.0
     queries = _units(pa.array([r.x for r in sample], pa.list_(pa.float32())))
@@ -100,11 +105,13 @@ def _audit(nodes: DataFrame, parts: DataFrame, least: float) -> float:
                     & (batch.column("label").to_numpy()[:, None] == labels)
                     & (batch.column("node").to_numpy()[:, None] != ids))
             joined = same & (batch.column("part").to_numpy()[:, None] == part)
-            yield pa.RecordBatch.from_arrays([pa.array([int(same.sum())]), pa.array([int(joined.sum())])],
-                                             ["links", "found"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(ids))), pa.array(same.sum(0)), pa.array(joined.sum(0))],
+                                             ["query", "links", "found"])
 
-    links, found = known.mapInArrow(run, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return found / links if links else 1.0
+    per_query = (known.mapInArrow(run, "query long, links long, found long").groupBy("query")
+                 .agg(F.sum("links").alias("links"), F.sum("found").alias("found")))
+    share = per_query.where("links > 0").agg(F.avg(F.col("found") / F.col("links"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def _count_links(nodes: DataFrame, parts: DataFrame, least: float) -> DataFrame:
@@ -146,19 +153,24 @@ def near_vectors(table: DataFrame, least: float = 0.93, recall: float = 0.99, id
     Vectors of one label are linked if their cosine is at least ``least``;
     ``component_id`` is the smallest id reachable.  Vectors that are null, zero
     or empty, or hold null or non-finite parts, and those without a label
-    stand alone.  All vectors have one length.  Equal vectors are one node of
-    the graph and count with their number.  Rounds go on until the audit
-    reaches ``recall``.
+    stand alone, and vectors of different lengths are never linked.  Equal
+    vectors are one node of the graph and count with their number.  Rounds go
+    on until the audit reaches ``recall`` and the last one added less than half
+    of the rest to the linked vectors and to the groups: as each round finds
+    most of what is there, whatever its place, little is then missing.
     """
     bad = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     usable = F.coalesce(F.col("label").isNotNull() & ~bad & F.exists("embedding", lambda v: v != 0), F.lit(False))
     # Adding zero turns -0.0 into 0.0, so that equal vectors have equal digests.
     x = F.transform("embedding", lambda v: (v + F.lit(0.0)).cast("float"))
     rows = table.select(id_col, F.when(usable, F.xxhash64("label", x)).alias("node"), "label", x.alias("x"))
+    # Shorter vectors are filled up with zeros, which changes no cosine.
+    width = table.agg(F.max(F.size("embedding"))).scalar()
     nodes = written(rows.where("node is not null").groupBy("node").agg(
-        F.first("label").alias("label"), F.first("x").alias("x"), F.count("*").alias("n"))
+        F.xxhash64(F.first("label"), F.size(F.first("x"))).alias("label"), F.first("x").alias("x"), F.count("*").alias("n"))
+        .withColumn("x", F.concat("x", F.array_repeat(F.lit(0.0).cast("float"), (width - F.size("x")).cast("int"))))
         .withColumn("k", F.lit(NEIGHBOURS)), "vectors")
-    pairs, step = None, 0
+    pairs, step, before = None, 0, None
     while True:
         codes = _plane_codes(nodes, step)
         width = codes.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -176,8 +188,11 @@ def near_vectors(table: DataFrame, least: float = 0.93, recall: float = 0.99, id
         pairs = graph.select("a", F.inline("near")).select("a", "b", "likeness")
         parts = written(connected_components(pairs.where(F.col("likeness") >= least)), "vector-groups")
         step += 1
-        if _audit(nodes, parts, least) >= recall:
+        now = parts.agg(F.count("*"), F.count_distinct("component")).first()
+        settled = before is not None and all(new - old <= (1 - recall) / 2 * new for old, new in zip(before, now))
+        if settled and _audit(nodes, parts, least, step) >= recall:
             break
+        before = now
     links = _count_links(nodes, parts, least)
     marked = (rows.select(id_col, "node").join(nodes.select("node", "n"), "node", "left")
               .join(parts, "node", "left").join(links, "node", "left")

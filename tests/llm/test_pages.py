@@ -64,3 +64,11 @@ def test_text_beside_the_largest_container_stays(spark):
 def test_copies_of_one_article_stay(spark):
     _, got = texts_of(spark, "<body><article><h1>Same</h1><p>The same words on every page</p></article></body>")
     assert got == ["Same\nThe same words on every page"] * 6
+
+
+def test_shared_headings_and_tables_stay(spark):
+    """Every article has the same headings, and parts whose class names are words of their trade."""
+    own, got = texts_of(spark, "<div class=x7><p>All pages say this</p></div><article><h2>History</h2><p>{1}</p>"
+                               "<div class=search-results><p>Found {1}</p></div><table class=menu><tr><td>Soup {1}</table>"
+                               "<h2>References</h2><p>By {1}</p><div class=x8><h3>Stay in touch</h3><p>Write</p></div></article>")
+    assert got == [f"History\n{w}\nFound {w}\nSoup {w}\nReferences\nBy {w}" for w in own]

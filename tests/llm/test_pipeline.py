@@ -43,3 +43,29 @@ def test_passages_of_short_words_are_cut(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert left == {0: f"{own[0]} (). {own[1]}", 1: f"\n{own[2]}", 2: texts[2], 3: texts[3]}
+
+
+def test_stages_judge_rows_and_keep_other_columns(spark, tmp_path):
+    """Repeated and null ids, and columns named like those that the operators add."""
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(n)) + "."
+    good, other, bare = prose(80), prose(80), prose(80)
+    rows = [(1, good), (1, prose(80).replace(" ", "*** ")), (2, other), (2, good + " more"), (None, bare), (None, None), (3, "")]
+    rows += [(10 + i, prose(80)) for i in range(60)] + [(100 + i, prose(80).replace(" ", "*** ")) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "s", 1, "r") for i, t in rows],
+                                 "doc_id long, text string, secrets string, removed int, remains string")
+    spark.createDataFrame([(i, int(i < 100)) for i, _ in rows if i and i >= 10], "doc_id long, quality int"
+                          ).write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "secrets", "removed", "remains"]
+    left = [(r.doc_id, r.text) for r in docs.where("doc_id is null or doc_id < 10").collect()]
+    first = next(t for i, t in left if t.startswith(good))
+    assert sorted(left, key=str) == sorted([(1 if first == good else 2, first), (2, other), (None, bare)], key=str)
+    assert docs.select("secrets", "removed", "remains").distinct().collect() == [("s", 1, "r")]
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
