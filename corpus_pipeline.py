@@ -16,32 +16,47 @@ from shoplens.llm.tables import written
 from shoplens.llm.tokens import vocabulary_path
 
 
+def _bare(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in ``_rest``, out of the way of those that the operators add."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("_rest"))
+
+
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """Replace the text, and its length where the table has one."""
-    docs = docs.withColumn("text", text)
+    """The rows of a :func:`_bare` table with a new text, and its length where the table has one."""
+    docs = docs.select("doc_id", text.alias("text"), "_rest.*")
     if "n_chars" in columns:
         docs = docs.withColumn("n_chars", F.char_length("text").cast("long"))
     return docs.select(*columns)
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id, null included, is in ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which tells rows apart by id and text."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the learned quality rules reject, and those without a word.
 
+    Each row is judged by its own text, also where ids repeat or are null.
     Short documents stay: their labels are as good as those of long ones.
     """
-    judged, _ = quality.judge_documents(docs, read_table(spark, data_dir, "labels"))
-    return _with_ids(docs, judged.where("accepted and n_words > 0"))
+    rows = _keyed(docs)
+    labels = rows.select("doc_id", "_row").distinct().join(read_table(spark, data_dir, "labels"), "doc_id")
+    judged, _ = quality.judge_documents(rows, labels, id_col="_row")
+    good = judged.where("accepted and n_words > 0").select("_row").distinct()
+    return rows.join(good, "_row", "left_semi").drop("_row")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its 5-word shingles."""
-    return _with_ids(docs, near.near_duplicates(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    """Keep one row of each group that shares 80 percent of its 5-word shingles.
+
+    Ids play no part: rows with one id and different texts both stay, and rows
+    without an id are compared like all others.
+    """
+    rows = _keyed(docs)
+    kept = near.near_duplicates(rows, id_col="_row").where("kept").select("_row").distinct()
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,13 +68,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """
     left = F.col("remains").cast("string")
     text = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(F.make_valid_utf8(left), F.lit("�"), F.lit("")))
-    left_over = repeats.remove_repeats(docs, least_word=7).where(F.octet_length("remains") > 0)
+    left_over = repeats.remove_repeats(_bare(docs), least_word=7).where(F.octet_length("remains") > 0)
     return _with_text(left_over, text, docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
-    return _with_text(secrets.find_secrets(docs), secrets.redact(F.col("text"), F.col("secrets")), docs.columns)
+    return _with_text(secrets.find_secrets(_bare(docs)), secrets.redact(F.col("text"), F.col("secrets")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
