@@ -27,7 +27,7 @@ from shoplens.llm.tokens import bounded_slices
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 #: Distinct words that a task counts before it passes them on.
-COUNTED = 200_000
+COUNTED = 100_000
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,7 +44,7 @@ def count_words(docs: DataFrame, letters: str = LETTERS, least_length: int = 5,
             return pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array([seen[w] for w in kept], pa.int64())],
                                               ["run", "n"])
 
-        for batch in batches:
+        for batch in bounded_slices(batches, "text", 4 << 20):
             for text in batch.column("text").to_pylist():
                 seen.update(pattern.findall(text or ""))
                 if len(seen) > COUNTED:
