@@ -263,7 +263,7 @@ def _count_windows(texts: DataFrame, length: int) -> DataFrame:
     windows = written(texts.select("key", "digest", "n", "piece").mapInArrow(
         run, "key long, digest long, n long, at int, window binary"), "windows")
     twice = windows.groupBy("window").agg(F.sum("n").alias("total")).where("total > 1").select("window")
-    return (windows.join(twice, "window").groupBy("key", "digest")
+    return (windows.join(twice, "window", "left_semi").groupBy("key", "digest")
             .agg(F.sort_array(F.collect_set(F.struct(F.col("at").alias("start"), (F.col("at") + length).alias("end"))))
                  .alias("spans")))
 
