@@ -5,13 +5,20 @@ equal windows meet under one key wherever they are.  Stretches of windows with
 the same key form segments of a few hundred bytes, and equal segments are kept
 once with their count.  The segments that share a key with others go into
 run-length indexes of bounded size: the Burrows-Wheeler transform of a block,
-reduced to its run ends.  At a run end the match between neighbouring suffixes
-cannot grow to the left, and inside a run each match is the one before it less
-a byte, so the matches at run ends cover all others.
+with a sample at each run end that says how far the text there matches another.
+Inside a run each match is the one before it less a byte, so a stream over the
+text gets the matching statistics of all places from the samples.
+
+A passage with thousands of surroundings gives one key more segments than a
+block takes.  The windows of such a key are divided by where the gram lies in
+them and by the bytes that all windows with the gram there have in common.
+Different surroundings part in this way, and each group fits a block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,9 +32,10 @@ from shoplens.llm.tokens import bounded_slices
 GRAM = 16
 #: Grams of widened texts are longer, so that they still span three words.
 WIDE_GRAM = 24
+#: Segment bytes that an index block takes; keys with more are divided.
 BLOCK_BYTES = 2 << 20
-#: Distinct segments under one key that an index block takes; beyond, windows are counted one by one.
-KEY_SEGMENTS = 2048
+#: Places of the gram that windows may differ in under one key: any, then fewer, then one.
+PLACES = (None, 24, 1)
 _SPANS = "array<struct<start:int,end:int>>"
 #: Letters and digits by their UTF-8 bytes; all bytes beyond ASCII count as letters.
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -79,38 +87,63 @@ def _document(id_col: str) -> Column:
     return F.xxhash64(F.col(id_col).cast("string"), "text")
 
 
-def _segments(docs: DataFrame, length: int, least_word: int) -> DataFrame:
-    """``(doc, key, digest, start, windows, again)`` per stretch of windows with one key.
+def common_keys(data: np.ndarray, keys: np.ndarray, grams: np.ndarray, length: int, places: int) -> np.ndarray:
+    """Finer keys for windows of one key: a digest of the bytes that windows with the gram near there share.
 
+    ``places`` is how many neighbouring places of the gram count as one.
+    """
+    at = np.flatnonzero(grams == keys[0])
+    windows = np.arange(len(keys))
+    gram = at[np.searchsorted(at, windows)]
+    nearest = (gram - windows) // places * places
+    farthest = np.minimum(nearest + places - 1, length - (len(data) - len(grams) + 1))
+    begin, end = gram - nearest, gram - farthest + length
+    first = np.flatnonzero(np.concatenate([[True], (begin[1:] != begin[:-1]) | (nearest[1:] != nearest[:-1])]))
+    raw = data.tobytes()
+    digests = np.array([xxhash.xxh3_64_intdigest(raw[a:b], seed=n + 1) for a, b, n in
+                        zip(begin[first].tolist(), end[first].tolist(), nearest[first].tolist())], np.uint64)
+    return np.repeat(digests, np.diff(np.append(first, len(keys))))
+
+
+def _segments(texts: DataFrame, length: int, gram: int, places: int | None, read: Callable) -> DataFrame:
+    """``(doc, n, key, digest, start, windows, again)`` per stretch of windows with one key.
+
+    ``texts`` has ``doc``, ``n`` and ``text``, which ``read`` turns into bytes.
     ``again`` tells that the key's gram recurs inside the stretch, as it must
-    where a stretch repeats itself.
+    where a stretch repeats itself.  If ``places`` is 1, all windows of a
+    stretch are equal and the digest is that of one.
     """
-    gram = GRAM if least_word <= 1 else WIDE_GRAM
-
     def run(batches):
         for batch in bounded_slices(batches, "text"):
-            docs_, keys, digests, starts, counts, again = [], [], [], [], [], []
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
-                raw, _ = widened(text, least_word)
+            rows, keys, digests, starts, counts, again = [], [], [], [], [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                raw = read(text)
                 if len(raw) < length:
                     continue
-                key, grams = window_keys(np.frombuffer(raw, np.uint8), length, gram)
+                data = np.frombuffer(raw, np.uint8)
+                least, grams = window_keys(data, length, gram)
+                key = least if places is None else common_keys(data, least, grams, length, places)
                 start = np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1])
                 count = np.diff(np.append(start, len(key)))
+                size = count if places != 1 else np.ones_like(count)
                 digests += [xxhash.xxh3_64_intdigest(raw[s:s + n + length - 1]) - 2 ** 63
-                            for s, n in zip(start.tolist(), count.tolist())]
-                again += [np.count_nonzero(grams[s:s + n + length - gram] == key[s]) > 1
+                            for s, n in zip(start.tolist(), size.tolist())]
+                again += [np.count_nonzero(grams[s:s + n + length - gram] == least[s]) > 1
                           for s, n in zip(start.tolist(), count.tolist())]
-                docs_.append(np.full(len(start), doc, np.int64))
+                rows.append(np.full(len(start), row))
                 keys.append(key[start].view(np.int64))
                 starts.append(start)
                 counts.append(count)
             join = lambda parts: pa.array(np.concatenate(parts) if parts else [], pa.int64())
+            row = join(rows)
             yield pa.RecordBatch.from_arrays(
-                [join(docs_), join(keys), pa.array(digests, pa.int64()), join(starts), join(counts),
-                 pa.array(again, pa.bool_())], ["doc", "key", "digest", "start", "windows", "again"])
+                [batch.column("doc").take(row), batch.column("n").take(row), join(keys), pa.array(digests, pa.int64()),
+                 join(starts), join(counts), pa.array(again, pa.bool_())],
+                ["doc", "n", "key", "digest", "start", "windows", "again"])
 
-    return docs.mapInArrow(run, "doc long, key long, digest long, start long, windows long, again boolean")
+    return texts.select("doc", "n", "text").mapInArrow(
+        run, f"doc {texts.schema['doc'].dataType.simpleString()}, n long, key long, digest long, start long, "
+             "windows long, again boolean")
 
 
 def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -177,15 +210,12 @@ def _common_slice(data: np.ndarray, ends: np.ndarray, a: np.ndarray, b: np.ndarr
     return size
 
 
-def repeated_in_block(texts: list[bytes], counts: list[int], length: int) -> list[list[tuple[int, int]]]:
-    """Per text, the stretches covered by strings of ``length`` bytes that also start elsewhere.
+def run_end_samples(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places at the run ends of the transform, and where their match with a neighbour ends.
 
-    ``counts`` says how often each text occurs in the corpus.
+    ``begins`` holds the first place of each text, ``ends`` each place's text
+    end.  Matches of under ``least`` bytes are left out.
     """
-    sizes = np.array([len(t) for t in texts], np.int64)
-    begins = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.repeat((begins + sizes).astype(np.int32), sizes)
     order = suffix_order(data, ends)
     # The transform: the byte before each suffix; a text's first suffix has none and ends a run.
     previous = data[np.maximum(order - 1, 0)].astype(np.int32)
@@ -193,20 +223,43 @@ def repeated_in_block(texts: list[bytes], counts: list[int], length: int) -> lis
     previous[starts] = -1 - np.arange(starts.sum())
     bounds = np.flatnonzero(previous[1:] != previous[:-1])
     left, right = order[bounds], order[bounds + 1]
-    near = ((ends[left] - left >= length) & (ends[right] - right >= length)
+    near = ((ends[left] - left >= least) & (ends[right] - right >= least)
             & (data[left] == data[right]))
     left, right = left[near], right[near]
     match = _common(data, ends, left, right)
-    long_ = match >= length
-    copied = np.flatnonzero(np.array(counts) > 1)
-    begin = np.concatenate([left[long_], right[long_], begins[copied]])
-    end = begin + np.concatenate([match[long_], match[long_], sizes[copied]])
-    owner = np.searchsorted(begins, begin, "right") - 1
+    long_ = match >= least
+    left, right, match = left[long_], right[long_], match[long_]
+    return np.concatenate([left, right]), np.concatenate([left + match, right + match])
+
+
+def matching_statistics(size: int, places: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """For every place, how many bytes from there on match another place, from the samples at run ends."""
+    furthest = np.zeros(size, np.int32)
+    np.maximum.at(furthest, places, reach.astype(np.int32))
+    return np.maximum(np.maximum.accumulate(furthest) - np.arange(size, dtype=np.int32), 0)
+
+
+def repeated_in_block(texts: list[bytes], counts: list[int], length: int) -> list[list[tuple[int, int]]]:
+    """Per text, the stretches covered by strings of ``length`` bytes that also start elsewhere.
+
+    ``counts`` says how often each text occurs in the corpus.
+    """
+    sizes = np.array([len(t) for t in texts], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    places, reach = run_end_samples(data, begins, np.repeat((begins + sizes).astype(np.int32), sizes), length)
+    copied = np.array(counts) > 1
+    match = matching_statistics(len(data), np.concatenate([places, begins[copied]]),
+                                np.concatenate([reach, (begins + sizes)[copied]]))
+    start = np.flatnonzero(match >= length)
+    end, owner = start + match[start], np.searchsorted(begins, start, "right") - 1
+    apart = np.concatenate([[True], (start[1:] > end[:-1]) | (owner[1:] != owner[:-1])])[:len(start)]
+    first = np.flatnonzero(apart)
+    last = np.append(first[1:], len(start))[:len(first)] - 1
     spans: list[list[tuple[int, int]]] = [[] for _ in texts]
-    for i in np.argsort(begin, kind="stable").tolist():
-        text = int(owner[i])
-        spans[text].append((int(begin[i] - begins[text]), int(end[i] - begins[text])))
-    return [merge_spans(s) for s in spans]
+    for text, a, b in zip(owner[first].tolist(), start[first].tolist(), end[last].tolist()):
+        spans[text].append((a - int(begins[text]), b - int(begins[text])))
+    return spans
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -235,7 +288,7 @@ def _index_blocks(texts: DataFrame, length: int) -> DataFrame:
                 ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
 
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "digest", "n", "piece"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "digest", "n", "text"))):
                 if size > BLOCK_BYTES and row[0] != block[-1][0]:
                     yield found()
                     block, size = [], 0
@@ -244,70 +297,70 @@ def _index_blocks(texts: DataFrame, length: int) -> DataFrame:
         if block:
             yield found()
 
-    return (texts.select("key", "digest", "n", "piece").repartition("key").sortWithinPartitions("key")
+    return (texts.select("key", "digest", "n", "text").repartition("key").sortWithinPartitions("key")
             .mapInArrow(run, f"key long, digest long, spans {_SPANS}"))
 
 
-def _count_windows(texts: DataFrame, length: int) -> DataFrame:
-    """Matches under keys with very many segments, by counting every window's digest."""
-    def run(batches):
-        for batch in batches:
-            for key, digest, n, piece in zip(*(batch.column(c).to_pylist() for c in ("key", "digest", "n", "piece"))):
-                count = len(piece) - length + 1
-                hashes = [xxhash.xxh3_128_digest(piece[i:i + length]) for i in range(count)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * count, pa.int64()), pa.array([digest] * count, pa.int64()),
-                     pa.array([n] * count, pa.int64()), pa.array(range(count), pa.int32()),
-                     pa.array(hashes, pa.binary())], ["key", "digest", "n", "at", "window"])
-
-    windows = written(texts.select("key", "digest", "n", "piece").mapInArrow(
-        run, "key long, digest long, n long, at int, window binary"), "windows")
-    twice = windows.groupBy("window").agg(F.sum("n").alias("total")).where("total > 1").select("window")
-    return (windows.join(twice, "window", "left_semi").groupBy("key", "digest")
-            .agg(F.sort_array(F.collect_set(F.struct(F.col("at").alias("start"), (F.col("at") + length).alias("end"))))
-                 .alias("spans")))
-
-
-def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", least_word: int = 1) -> DataFrame:
-    """``(doc, spans)`` for documents with repeated strings; spans may overlap.
-
-    ``doc`` is the digest of a row's id and text.  Spans count the bytes of the
-    text as :func:`widened` by ``least_word``.
-    """
-    texts = docs.select(_document(id_col).alias("doc"), "text")
-    segments = written(_segments(texts, length, least_word), "segments")
-    distinct = segments.groupBy("key", "digest").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "start", "windows")).alias("at"),
-        F.bool_or("again").alias("again"))
-    keys = (distinct.groupBy("key").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"),
-                                          F.bool_or("again").alias("again"))
-            .where("total > 1 or again").select("key", "kinds"))
+def _cut_segments(texts: DataFrame, distinct: DataFrame, keys: DataFrame, length: int, read: Callable) -> DataFrame:
+    """``(key, digest, n, heavy, text)``: the bytes of each distinct segment under ``keys``."""
     samples = (distinct.join(keys, "key").groupBy("at.doc")
-               .agg(F.collect_list(F.struct("key", "digest", "n", "kinds", "at.start", "at.windows")).alias("cuts")))
+               .agg(F.collect_list(F.struct("key", "digest", "n", "heavy", "at.start", "at.windows")).alias("cuts")))
 
     def cut(batches):
         for batch in batches:
             rows = []
             for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
-                raw, _ = widened(text, least_word)
-                rows += [(c["key"], c["digest"], c["n"], c["kinds"],
+                raw = read(text)
+                rows += [(c["key"], c["digest"], c["n"], c["heavy"],
                           raw[c["start"]:c["start"] + c["windows"] + length - 1]) for c in cuts]
             columns = zip(*rows) if rows else [[]] * 5
-            kinds = [pa.int64()] * 4 + [pa.binary()]
+            kinds = [pa.int64()] * 3 + [pa.bool_(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["key", "digest", "n", "kinds", "piece"])
-
-    pieces = written(texts.join(samples, "doc").select("text", "cuts").mapInArrow(
-        cut, "key long, digest long, n long, kinds long, piece binary")
-        .dropDuplicates(["key", "digest"]), "segment-texts")
-    matches = _index_blocks(pieces.where(F.col("kinds") <= KEY_SEGMENTS), length).union(
-        _count_windows(pieces.where(F.col("kinds") > KEY_SEGMENTS), length))
+                                             ["key", "digest", "n", "heavy", "text"])
+
+    return (texts.join(samples, "doc").select("text", "cuts")
+            .mapInArrow(cut, "key long, digest long, n long, heavy boolean, text binary")
+            .dropDuplicates(["key", "digest"]))
+
+
+def _spans(texts: DataFrame, length: int, gram: int, read: Callable, places: Sequence[int | None] = PLACES) -> DataFrame:
+    """``(doc, spans)`` of repeated strings in ``texts``, which has ``doc``, ``n`` (its copies) and ``text``."""
+    segments = written(_segments(texts, length, gram, places[0], read), "segments")
+    if places[0] == 1:
+        # All windows of a key are equal, so its segments are repeated as they are.
+        twice = (segments.groupBy("key", "digest").agg(F.sum(F.col("n") * F.col("windows")).alias("total"))
+                 .where("total > 1").select("key", "digest"))
+        whole = F.struct(F.col("start").cast("int").alias("start"),
+                         (F.col("start") + F.col("windows") + (length - 1)).cast("int").alias("end"))
+        return (segments.join(twice, ["key", "digest"], "left_semi").groupBy("doc")
+                .agg(F.collect_set(whole).alias("spans")))
+    distinct = segments.groupBy("key", "digest").agg(
+        F.sum("n").alias("n"), F.min(F.struct("doc", "start", "windows")).alias("at"), F.bool_or("again").alias("again"))
+    keys = (distinct.groupBy("key").agg(
+        F.sum("n").alias("total"), F.sum(F.col("at.windows") + (length - 1)).alias("bytes"), F.bool_or("again").alias("again"))
+        .where("total > 1 or again").select("key", (F.col("bytes") > BLOCK_BYTES).alias("heavy")))
+    pieces = written(_cut_segments(texts, distinct, keys, length, read), "segment-texts")
+    matches = _index_blocks(pieces.where("not heavy"), length)
+    heavy = pieces.where("heavy")
+    if not heavy.isEmpty():
+        parts = _spans(heavy.select(F.struct("key", "digest").alias("doc"), "n", "text"), length, gram, bytes, places[1:])
+        matches = matches.union(parts.select("doc.key", "doc.digest", "spans"))
     shifted = F.transform("spans", lambda s: F.struct(
         (s["start"] + F.col("start")).cast("int").alias("start"), (s["end"] + F.col("start")).cast("int").alias("end")))
     return (segments.join(written(matches, "matches"), ["key", "digest"])
             .groupBy("doc").agg(F.flatten(F.collect_set(shifted)).alias("spans")))
 
 
+def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", least_word: int = 1) -> DataFrame:
+    """``(doc, spans)`` for documents with repeated strings; spans may overlap.
+
+    ``doc`` is the digest of a row's id and text.  Spans count the bytes of the
+    text as :func:`widened` by ``least_word``.
+    """
+    texts = docs.select(_document(id_col).alias("doc"), F.lit(1).cast("long").alias("n"), "text")
+    return _spans(texts, length, GRAM if least_word <= 1 else WIDE_GRAM, lambda text: widened(text, least_word)[0])
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", least_word: int = 1) -> DataFrame:
     """Add ``removed``, the spans of repeated bytes, and ``remains``, the other bytes.
 

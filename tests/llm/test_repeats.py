@@ -1,8 +1,10 @@
 """Repeated strings against a count of every window."""
 
+import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shoplens.llm import repeats
@@ -33,10 +35,11 @@ def texts(rng):
     return out + [noise(300) for _ in range(10)] + [base[100:139], base[50:91]]
 
 
-@pytest.mark.parametrize("key_segments", [2048, 3])
-def test_matches_every_window(spark, monkeypatch, key_segments):
-    monkeypatch.setattr(repeats, "KEY_SEGMENTS", key_segments)
-    rows = list(enumerate(texts(random.Random(key_segments))))
+@pytest.mark.parametrize("block_bytes", [2 << 20, 400, 0])
+def test_matches_every_window(spark, monkeypatch, block_bytes):
+    """Also where blocks are so small that most keys, or all, are divided."""
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
+    rows = list(enumerate(texts(random.Random(block_bytes))))
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, removed int")
     got = sorted((r.doc_id, len(r.removed), sum(s.end - s.start for s in r.removed), bytes(r.remains))
                  for r in repeats.remove_repeats(docs, 40).collect())
@@ -54,6 +57,38 @@ def test_block_index_on_random_texts():
         assert [(len(s), sum(b - a for a, b in s)) for s in spans] == [e[1:3] for e in expected]
 
 
+def test_statistics_hold_the_longest_match_of_every_place():
+    rng = random.Random(3)
+    for _ in range(40):
+        rows = ["".join(rng.choices("ab", k=rng.randint(1, 25))).encode() for _ in range(4)]
+        suffixes = [row[i:] for row in rows for i in range(len(row))]
+        longest = [max((len(os.path.commonprefix([s, t])) for j, t in enumerate(suffixes) if j != i), default=0)
+                   for i, s in enumerate(suffixes)]
+        data, sizes = np.frombuffer(b"".join(rows), np.uint8), np.array([len(r) for r in rows])
+        begins = np.cumsum(sizes) - sizes
+        samples = repeats.run_end_samples(data, begins, np.repeat((begins + sizes).astype(np.int32), sizes), 1)
+        assert repeats.matching_statistics(len(data), *samples).tolist() == longest
+
+
+def test_one_passage_in_thousands_of_surroundings(spark):
+    """A made-up passage that one index block can't take with all that stands around it."""
+    rng = random.Random(4)
+    noise = lambda: "".join(rng.choices("abcdefgh ", k=420))
+    passage = "".join(rng.choices("uvwxyz ", k=500))
+    sides = [(noise(), noise()) for _ in range(6000)]
+
+    def chance(strings):
+        """How many first letters each string shares with any other."""
+        order = sorted(range(len(strings)), key=strings.__getitem__)
+        shared = [0, *(len(os.path.commonprefix([strings[a], strings[b]])) for a, b in zip(order, order[1:])), 0]
+        return dict(zip(order, map(max, shared, shared[1:])))
+
+    before, after = chance([a[::-1] for a, _ in sides]), chance([b for _, b in sides])
+    docs = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(sides)], "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.removed] for r in repeats.remove_repeats(docs).select("doc_id", "removed").collect()}
+    assert got == {i: [(420 - before[i], 920 + after[i])] for i in range(6000)}
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "z1" * 30), (1, "z1" * 30), (None, "q" * 30)], "doc_id long, text string")
     got = sorted(len(r.remains) for r in repeats.remove_repeats(docs, 40).collect())
