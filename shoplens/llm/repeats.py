@@ -32,8 +32,8 @@ from shoplens.llm.tokens import bounded_slices
 GRAM = 16
 #: Grams of widened texts are longer, so that they still span three words.
 WIDE_GRAM = 24
-#: Segment bytes that an index block takes; keys with more are divided.
-BLOCK_BYTES = 2 << 20
+#: Segment bytes that an index block takes, so that sorting stays in the processor's cache; keys with more are divided.
+BLOCK_BYTES = 256 << 10
 #: Places of the gram that windows may differ in under one key: any, then fewer, then one.
 PLACES = (None, 24, 1)
 _SPANS = "array<struct<start:int,end:int>>"

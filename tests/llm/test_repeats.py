@@ -35,7 +35,7 @@ def texts(rng):
     return out + [noise(300) for _ in range(10)] + [base[100:139], base[50:91]]
 
 
-@pytest.mark.parametrize("block_bytes", [2 << 20, 400, 0])
+@pytest.mark.parametrize("block_bytes", [256 << 10, 400, 0])
 def test_matches_every_window(spark, monkeypatch, block_bytes):
     """Also where blocks are so small that most keys, or all, are divided."""
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
