@@ -302,9 +302,9 @@ def _index_blocks(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _cut_segments(texts: DataFrame, distinct: DataFrame, keys: DataFrame, length: int, read: Callable) -> DataFrame:
-    """``(key, digest, n, heavy, text)``: the bytes of each distinct segment under ``keys``."""
+    """``(key, digest, n, heavy, text)``: the bytes of each distinct segment under ``keys``, null if it is ``alone``."""
     samples = (distinct.join(keys, "key").groupBy("at.doc")
-               .agg(F.collect_list(F.struct("key", "digest", "n", "heavy", "at.start", "at.windows")).alias("cuts")))
+               .agg(F.collect_list(F.struct("key", "digest", "n", "heavy", "alone", "at.start", "at.windows")).alias("cuts")))
 
     def cut(batches):
         for batch in batches:
@@ -312,7 +312,7 @@ def _cut_segments(texts: DataFrame, distinct: DataFrame, keys: DataFrame, length
             for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
                 raw = read(text)
                 rows += [(c["key"], c["digest"], c["n"], c["heavy"],
-                          raw[c["start"]:c["start"] + c["windows"] + length - 1]) for c in cuts]
+                          None if c["alone"] else raw[c["start"]:c["start"] + c["windows"] + length - 1]) for c in cuts]
             columns = zip(*rows) if rows else [[]] * 5
             kinds = [pa.int64()] * 3 + [pa.bool_(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -336,16 +336,20 @@ def _spans(texts: DataFrame, length: int, gram: int, read: Callable, places: Seq
                 .agg(F.collect_set(whole).alias("spans")))
     distinct = segments.groupBy("key", "digest").agg(
         F.sum("n").alias("n"), F.min(F.struct("doc", "start", "windows")).alias("at"), F.bool_or("again").alias("again"))
+    # Copies of one segment that shares its key with no other are repeated as they are.
     keys = (distinct.groupBy("key").agg(
-        F.sum("n").alias("total"), F.sum(F.col("at.windows") + (length - 1)).alias("bytes"), F.bool_or("again").alias("again"))
-        .where("total > 1 or again").select("key", (F.col("bytes") > BLOCK_BYTES).alias("heavy")))
+        F.sum("n").alias("total"), F.sum(F.col("at.windows") + (length - 1)).alias("bytes"), F.bool_or("again").alias("again"),
+        ((F.count("*") == 1) & ~F.bool_or("again")).alias("alone"))
+        .where("total > 1 or again").select("key", "alone", (~F.col("alone") & (F.col("bytes") > BLOCK_BYTES)).alias("heavy")))
     pieces = written(_cut_segments(texts, distinct, keys, length, read), "segment-texts")
-    matches = _index_blocks(pieces.where("not heavy"), length)
+    matches = _index_blocks(pieces.where("not heavy and text is not null"), length).union(
+        pieces.where("text is null").select("key", "digest", F.lit(None).cast(_SPANS)))
     heavy = pieces.where("heavy")
     if not heavy.isEmpty():
         parts = _spans(heavy.select(F.struct("key", "digest").alias("doc"), "n", "text"), length, gram, bytes, places[1:])
         matches = matches.union(parts.select("doc.key", "doc.digest", "spans"))
-    shifted = F.transform("spans", lambda s: F.struct(
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") + (length - 1)).cast("int").alias("end")))
+    shifted = F.transform(F.coalesce("spans", whole), lambda s: F.struct(
         (s["start"] + F.col("start")).cast("int").alias("start"), (s["end"] + F.col("start")).cast("int").alias("end")))
     return (segments.join(written(matches, "matches"), ["key", "digest"])
             .groupBy("doc").agg(F.flatten(F.collect_set(shifted)).alias("spans")))
