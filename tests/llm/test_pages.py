@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import random
+
 from shoplens.llm import pages
 
 SHELL = ('<!DOCTYPE html><html><head><title>T &amp; x</title><style>p{{}}</style><script>var t="</p>";</script></head>'
@@ -72,3 +74,32 @@ def test_shared_headings_and_tables_stay(spark):
                                "<div class=search-results><p>Found {1}</p></div><table class=menu><tr><td>Soup {1}</table>"
                                "<h2>References</h2><p>By {1}</p><div class=x8><h3>Stay in touch</h3><p>Write</p></div></article>")
     assert got == [f"History\n{w}\nFound {w}\nSoup {w}\nReferences\nBy {w}" for w in own]
+
+
+def test_template_equals_brute_force(spark):
+    """Texts in the class of their container, found by comparing the sets of pages that hold each."""
+    draw = random.Random(3)
+    hosts = {}
+    for host in range(4):
+        for page in range(3 + 2 * host):
+            body = "".join(f"<div class=box-{chr(97 + c)}>" + "".join(
+                f"<p>{text}" for text in ["always", "often", "seldom"] if draw.random() < {"a": 1, "o": .8, "s": .3}[text[0]])
+                + f"<p>own {chr(97 + page)} {chr(97 + c)}</div>" for c in range(6)
+                if draw.random() < 0.7)
+            hosts.setdefault(f"h{host}.org", []).append(
+                f"<body>{body}<div class=text><p>{f'long words of page {chr(97 + page)} ' * 40}</div></body>")
+    rows = [(i, f"http://{host}/{i}", html) for host, htmls in hosts.items() for i, html in enumerate(htmls)]
+    got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    for r in got.collect():
+        htmls = hosts[r.url.split("/")[2]]
+        blocks = [{(path, text) for path, text, _ in pages.page_blocks(h)} for h in htmls]
+        holding = lambda path, text=None: {i for i, b in enumerate(blocks) for p, t in b if p == path and text in (None, t)}
+        expected = [text for path, text, _ in pages.page_blocks(htmls[r.page_id])
+                    if len(holding(path)) < 3 or holding(path, text) != holding(path)]
+        assert r.text == "\n".join(expected)
+
+
+def test_very_long_page(spark):
+    html = "<article>" + "<p>word &amp; word</p>" * 100_000 + "<div>" * 3000 + "deep" + "</article>"
+    table = spark.createDataFrame([(1, "http://h.org/1", html)], "page_id long, url string, html string")
+    assert pages.extract_text(table).first().text == "word & word\n" * 100_000 + "deep"
