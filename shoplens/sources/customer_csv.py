@@ -43,10 +43,14 @@ def label_customer_lines(lines: DataFrame) -> DataFrame:
     quarantined); invalid lines get a reason; valid lines get null.
     """
     lines = lines.dropDuplicates(["file_name", "line_no"])
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("file_name", F.col("line").alias("_header"),
-                       F.split(F.col("line"), ",").alias("_names")))
-    body = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    return label_headed_lines(lines.join(headers, "file_name", "left"))
+
+
+def label_headed_lines(lines: DataFrame) -> DataFrame:
+    """:func:`label_customer_lines` for lines that have their file's ``header`` beside them."""
+    body = lines.where(F.col("line_no") > 1).select(
+        "file_name", "line_no", "line", F.col("header").alias("_header"), F.split("header", ",").alias("_names"))
     fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), F.lit(0))
     body = body.withColumn("_fields", F.transform(fields, lambda f: f.substr(F.lit(2), F.length(f))))
     raw = {c: F.get(F.col("_fields"), F.array_position(F.col("_names"), c).cast("int") - 1)
