@@ -30,3 +30,9 @@ def d(text):
 def rows(df, *cols):
     sel = df.select(*cols) if cols else df
     return sorted((tuple(r) for r in sel.collect()), key=str)
+
+
+def plan_text(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out

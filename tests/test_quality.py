@@ -59,3 +59,12 @@ def test_integrity_job_writes_alerts(spark, odd_dir, tmp_path):
     assert alerts == {k for k in INTEGRITY_THRESHOLDS if counts[k] > 0} and alerts
     with pytest.raises(Exception, match="integrity rule exceeded"):
         jobs.retail_integrity_report(spark, str(odd_dir), alerts_path=f"{tmp_path}/again", fail=True).collect()
+
+
+def test_a_task_labels_a_bounded_number_of_lines(spark, data_root, monkeypatch):
+    from shoplens.sources.tables import load_tables
+    monkeypatch.setattr("shoplens.operators.relational.TASK_ROWS", 500)
+    t = load_tables(spark, str(data_root / "sf0.001"), [])
+    labelled = label_order_lines(t)
+    assert labelled.rdd.getNumPartitions() == -(-t.order_items.count() // 500)
+    assert labelled.count() == t.order_items.count()
