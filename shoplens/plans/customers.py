@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def nightly_sales_refresh(t, root: str, run: str) -> DataFrame:
         updates = label_customer_lines(t.customer_csv_lines)
         save("quarantined_updates", quarantined_lines(updates))
         customers = save("customers", merge_customers(t.customers, typed_customer_rows(updates)))
-        lines = label_order_lines(t)
+        lines = label_order_lines(t).persist(StorageLevel.DISK_ONLY)
         save("quarantined_lines", lines.where("reason IS NOT NULL"))
         sales = (lines.where("reason IS NULL")
                  .join(distinct_orders(t.store_orders, ["customerid", "ordered"]), "orderid")
@@ -80,6 +81,7 @@ def nightly_sales_refresh(t, root: str, run: str) -> DataFrame:
         save("sales_lines", sales.select(
             "orderid", "sku", "qty", "unit_price", money(F.col("qty") * F.col("unit_price")).alias("revenue"),
             "customerid", "ordered", "desc", "wholesale_cost", "name", "phone", "citystatezip"))
+        lines.unpersist()
 
     return publish(t.spark, root, run, build)["sales_lines"]
 

@@ -47,3 +47,26 @@ def test_top_products_per_city_with_few_products(spark, bundle):
     got = rows(sales.top_products_per_city(t, k=3))
     # Equal units (the null quantity is skipped): the lower sku ranks first.
     assert got == [("Troy", 1, "A", "dA", 2), ("Troy", 2, "B", "dB", 2)]
+
+
+def test_lines_are_labelled_once_for_all_published_tables(spark, data_root, tmp_path, monkeypatch):
+    """Labels that differ each time they are made still split the lines without loss or repeats."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import customers, quality, webshop
+    from shoplens.sources.tables import load_tables
+    t = load_tables(spark, str(data_root / "sf0.001"), [])
+    flip = F.udf(lambda: random.random() < 0.5, "boolean").asNondeterministic()
+    clean = quality.label_order_lines(t).where("reason IS NULL")
+    total = clean.count()
+    for module, publish, kind in ((customers, customers.nightly_sales_refresh, "nightly"),
+                                  (webshop, webshop.sales_ledger_build, "ledger")):
+        monkeypatch.setattr(module, "label_order_lines",
+                            lambda _: clean.withColumn("reason", F.when(flip(), "set aside")))
+        sold = publish(t, str(tmp_path / kind), "one")
+        if kind == "ledger":
+            sold = sold.where("shop = 'store'")
+        aside = spark.read.parquet(*map(str, (tmp_path / kind / "one").glob("*/quarantined_lines")))
+        assert sold.count() + aside.count() == total
