@@ -1,17 +1,5 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Tables written between steps."""
 
-from __future__ import annotations
+from shoplens.sources.publish import written
 
-from pyspark.sql import DataFrame
-
-from shoplens.session import job_dir
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new shared folder and return the table read back.
-
-    This cuts the lineage: a lost executor costs a reread, not a recomputation.
-    """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["written"]

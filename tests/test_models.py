@@ -145,3 +145,9 @@ def test_recommendations_take_large_customer_ids(spark, bundle):
     found = {(r.customerid, r.sku) for r in product_recommendations(t, k=5).collect()}
     # PET0004 was never bought, so the model knows nothing about it.
     assert found == {(c, s) for c in bought for s in skus[:3] if s not in bought[c]}
+
+
+def test_segments_read_the_orders_once(spark, data_root, capsys):
+    from tests.helpers import plan_text
+    plan = plan_text(jobs.customer_segments(spark, str(data_root / "sf0.001")), capsys)
+    assert "unit_price" not in plan and "segment" in plan
