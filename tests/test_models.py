@@ -151,3 +151,9 @@ def test_segments_read_the_orders_once(spark, data_root, capsys):
     from tests.helpers import plan_text
     plan = plan_text(jobs.customer_segments(spark, str(data_root / "sf0.001")), capsys)
     assert "unit_price" not in plan and "segment" in plan
+
+
+def test_recommendations_read_the_orders_once(spark, data_root, capsys):
+    from tests.helpers import plan_text
+    plan = plan_text(jobs.product_recommendations(spark, str(data_root / "sf0.001")), capsys)
+    assert "orderid" not in plan and "recommendations" in plan
