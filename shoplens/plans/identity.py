@@ -15,7 +15,7 @@ from shoplens.functions.text import (
 )
 from shoplens.operators.graph import connected_components
 from shoplens.operators.nearest import nearest
-from shoplens.operators.relational import contains_none, distinct_orders, expect_one, sales_lines
+from shoplens.operators.relational import TASK_ROWS, contains_none, dealt, distinct_orders, expect_one, sales_lines
 from shoplens.sources.tables import RetailTables
 
 
@@ -165,16 +165,31 @@ WHERE (year(c.birthdate) - 1927) % 12 = 0 AND year(c.birthdate) BETWEEN 1927 AND
 """
 
 
+#: Customers of one name in a block, and pairs that one task makes.
+NAME_BLOCK, TASK_PAIRS = 1000, 10_000_000
+
+
 def namesake_pairs(customers: DataFrame) -> DataFrame:
     """Pairs of customers with byte-identical names, lower id on the left.
 
     The right side's columns carry a ``_right`` suffix so both stay apart.
+
+    The pairs of a name grow with the square of its customers.  They are dealt
+    into blocks, each block meets every block of its name, and tasks get about
+    ``TASK_PAIRS`` pairs each, however common a name is.
     """
-    left = customers.where(F.col("name").isNotNull()).select(
-        "name", "customerid", "phone", "citystatezip")
-    right = left.select("name", *[F.col(c).alias(f"{c}_right")
-                                  for c in ("customerid", "phone", "citystatezip")])
-    return (left.join(right, "name", "inner")
+    named = customers.where(F.col("name").isNotNull()).select("name", "customerid", "phone", "citystatezip")
+    shared = named.groupBy("name").agg(F.count("*").alias("_n")).where("_n > 1")
+    pairs = shared.agg(F.sum(F.col("_n") * F.col("_n") / 2)).first()[0] or 0
+    rows = named.join(shared.select("name", F.ceil(F.col("_n") / NAME_BLOCK).alias("_blocks")), "name")
+    rows = rows.withColumn("_block", F.pmod(F.xxhash64("customerid"), "_blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    values, key = ["customerid", "phone", "citystatezip"], ["name", "_left", "_right"]
+    left = rows.select("name", *values, F.col("_block").alias("_left"), every.alias("_right"))
+    right = rows.select("name", *[F.col(c).alias(f"{c}_right") for c in values],
+                        every.alias("_left"), F.col("_block").alias("_right"))
+    share = int(pairs * TASK_ROWS / TASK_PAIRS)
+    return (dealt(left, share, *key).join(dealt(right, share, *key), key)
             .where(F.col("customerid") < F.col("customerid_right"))
             .select("name", "customerid", "phone", "citystatezip",
                     "customerid_right", "phone_right", "citystatezip_right"))

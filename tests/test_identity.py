@@ -177,3 +177,14 @@ def test_households_converge_on_a_long_chain(spark):
     got = identity.household_groups(cust).collect()
     assert len(got) == 60
     assert {(r.household_id, r.size) for r in got} == {(941, 60)}
+
+
+def test_pairs_of_a_common_name_are_dealt_over_tasks(spark, monkeypatch, capsys):
+    from tests.helpers import plan_text
+    monkeypatch.setattr(identity, "NAME_BLOCK", 4)
+    monkeypatch.setattr(identity, "TASK_PAIRS", 20)
+    people = table(spark, "customers", [{"customerid": n, "name": "Ann Lee" if n < 20 else f"Name {n}"} for n in range(25)])
+    pairs = identity.namesake_pairs(people)
+    assert "REPARTITION_BY_NUM" in plan_text(pairs, capsys)
+    assert rows(pairs, "customerid", "customerid_right") == sorted(
+        ((a, b) for a in range(20) for b in range(a + 1, 20)), key=str)
