@@ -3,6 +3,9 @@
 import math
 import random
 
+import numpy as np
+
+from shoplens.operators import nearest as search
 from shoplens.operators.nearest import RADIUS, nearest
 
 
@@ -44,3 +47,21 @@ def test_many_at_one_place_and_too_few(spark):
     check(spark, [(1.0, 1.0), (-1.0, -179.0), (80.0, 3.0)])
     check(spark, [(1.0, 1.0)])
     check(spark, [(None, 1.0)])
+
+
+def test_neighbours_beyond_the_borders_of_regions(spark, monkeypatch):
+    """Many small regions: most points have neighbours in others, and some regions have too few points."""
+    monkeypatch.setattr(search, "REGION", 8)
+    rng = random.Random(5)
+    town = [(40.7 + rng.gauss(0, 0.01), -74 + rng.gauss(0, 0.01)) for _ in range(900)]
+    check(spark, town + [(40.7, -74.0)] * 40 + [(90.0, 1.0), (-40.0, 106.0), (0.0, 180.0), (0.0, -180.0)])
+
+
+def test_only_points_near_a_border_ask_other_regions():
+    rng = np.random.default_rng(6)
+    space = rng.random((3, 40_000))
+    _, borders = search.halved(space[:, :2000], 3)
+    own, _ = search.regions_within(borders, space, np.zeros(40_000))
+    assert np.array_equal(np.sort(own), np.arange(40_000))
+    asked, _ = search.regions_within(borders, space, np.full(40_000, 0.01))
+    assert len(asked) < 1.1 * 40_000
