@@ -65,3 +65,12 @@ def test_slices_of_a_column():
     texts = pa.array(["é a B c", None, "x y z", "É f g h i"] * 5)
     whole, part = near.shingle_sets(texts, 3), near.shingle_sets(texts.slice(6, 9), 3)
     assert [s.tolist() for s in whole[6:15]] == [s.tolist() for s in part]
+
+
+def test_large_batches_are_sketched_in_slices():
+    """A task's memory follows the slice, not the number of rows that arrive together."""
+    texts = pa.array([f"{i} " * 50_000 for i in range(10, 100)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["id", "text"])
+    slices = list(near.sketch_batches([batch], 4, "id"))
+    assert max(s.num_rows for s in slices) * 150_000 <= 4 << 20
+    assert [i for s in slices for i in s.column("id").to_pylist()] == list(range(len(texts)))
