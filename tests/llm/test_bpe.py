@@ -62,3 +62,23 @@ def test_documents_frame(spark):
     cat = tuple(library(WORDS, ["the cat"])[0])
     assert got == {(1, cat, "the</w> cat</w>"), (2, (), ""), (3, (), "")}
     assert bpe.encode_documents(docs.limit(0), WORDS).count() == 0
+
+
+def test_memory_does_not_grow_with_the_column():
+    line = "the cat sat on a mat and saw words " * 600
+    peaks = []
+    for count in (600, 1800):
+        texts = pa.array([line] * count)
+        default = pa.default_memory_pool()
+        pool = pa.proxy_memory_pool(default)
+        pa.set_memory_pool(pool)
+        try:
+            ids, sizes = tokens.encode_column(texts, BYTES)
+        finally:
+            pa.set_memory_pool(default)
+        peaks.append(pool.max_memory() - texts.nbytes)
+        once = tokens.load_tokenizer(BYTES)[0].encode(line, add_special_tokens=False).ids
+        assert set(sizes.tolist()) == {len(once)}
+        assert np.array_equal(ids.reshape(count, -1), np.broadcast_to(np.array(once, np.uint32), (count, len(once))))
+    # A copy of the column itself is all that a longer one adds.
+    assert peaks[1] < 1.3 * peaks[0]
