@@ -89,6 +89,23 @@ def test_one_passage_in_thousands_of_surroundings(spark):
     assert got == {i: [(420 - before[i], 920 + after[i])] for i in range(6000)}
 
 
+def test_divided_keys_give_few_spans(spark, monkeypatch):
+    """Made-up texts around a line that repeats itself: one span covers the lines, not one for each window."""
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 0)
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    lines = noise(20) * 60
+    docs = spark.createDataFrame([(i, noise(60) + lines + noise(60)) for i in range(5)], "doc_id long, text string")
+    found = repeats.repeated_spans(docs, 40).collect()
+    assert len(found) == 5
+    assert max(len(r.spans) for r in found) < 10
+
+
+def test_chains_of_copies_cover_all_between():
+    start, count = repeats.copy_chains(np.array([7, 5, 7, 5, 9, 9, 1, 7], np.uint64), 4)
+    assert sorted(zip(start.tolist(), count.tolist())) == [(0, 3), (1, 3), (4, 2), (6, 1), (7, 1)]
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "z1" * 30), (1, "z1" * 30), (None, "q" * 30)], "doc_id long, text string")
     got = sorted(len(r.remains) for r in repeats.remove_repeats(docs, 40).collect())
