early_pastry_alerts_stream: match orders and lines with a built-in aggregation

Symptom: the query spent nearly all its time in Python workers that matched order rows with lines one orderid at a time.
Evidence: over 0.07 GB one stage took 331 of 336 task seconds, of which the JVM used 5; each orderid made several calls between the Python worker and the state store.
Fix: a streaming aggregation by orderid keeps the same small record per order inside the JVM, without a time limit. Matches that come again with later copies are counted once, and a batch's matches are read back from their files, so that the state is not computed again. A stream's checkpoint from before this change cannot be resumed; start with a new checkpoint and table.
Effect: at 1 GB of input CPU 5414 -> 583 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 37 -> 5 s, peak JVM execution memory of a task 88 -> 137 MB; at 6 GB of input CPU 31037 -> 1472 s, shuffle 0.84 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.79 GB, longest task 237 -> 10 s, peak JVM execution memory of a task 438 -> 160 MB; with hot keys, at 1 GB of input CPU 8765 -> 606 s, shuffle 0.22 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.50 GB, longest task 75 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -57,6 +57,10 @@ class BatchOutput:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._path(kind))
 
+    def read(self, kind: str, schema: T.StructType) -> DataFrame:
+        """The rows that this attempt wrote, from their files, so that the batch is not computed again."""
+        return _read(self.spark, self._path(kind), schema)
+
     def commit(self) -> None:
         """Mark this attempt complete; call after every ``write``."""
         (self.spark.createDataFrame([(True,)], _MARKER).write.mode("errorifexists")

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shoplens.functions.text import category_of
 from shoplens.sources.tables import SCHEMAS
@@ -63,34 +62,19 @@ def second_order_alerts(matched: DataFrame, min_orders: int = 2) -> DataFrame:
         "customerid", "n_orders", F.col("_second.ordered").alias("first_alert"))
 
 
-class _FirstMatch(StatefulProcessor):
-    """Gives each order once, as soon as both its row and a wanted line have come.
+def orders_with_a_line(rows: DataFrame) -> DataFrame:
+    """Orders of which both their row (``is_order``) and a line have come.
 
-    The state of an orderid is one small record: the order while it waits for
-    a line, the mark of a line that waits for its order, or that both have met.
-    It has no time limit, so the two may come any time apart.
+    On a stream the state of an orderid is one small record without a time
+    limit, so the two may come any time apart.  An order is given again when
+    more of its rows come after the match, each time with its first row's values.
     """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "customerid long, ordered timestamp_ntz, has_order boolean, done boolean")
-
-    def handleInputRows(self, key, rows, timerValues):
-        customerid, ordered, has_order, done = self.seen.get() if self.seen.exists() else (None, None, False, False)
-        if done:
-            return
-        has_line = self.seen.exists() and not has_order
-        for row in rows:
-            if row.is_order:
-                customerid, ordered, has_order = row.customerid, row.ordered, True
-            else:
-                has_line = True
-        done = has_order and has_line
-        self.seen.update((customerid, ordered, has_order, done))
-        if done:
-            yield Row(orderid=key[0], customerid=customerid, ordered=ordered)
-
-    def close(self) -> None:
-        pass
+    return (rows.groupBy("orderid")
+            .agg(F.first("customerid", ignorenulls=True).alias("customerid"),
+                 F.first("ordered", ignorenulls=True).alias("ordered"),
+                 F.bool_or("is_order").alias("has_order"), F.bool_or(~F.col("is_order")).alias("has_line"))
+            .where("has_order AND has_line")
+            .select("orderid", "customerid", "ordered"))
 
 
 def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_source: str,
@@ -120,27 +104,27 @@ def early_pastry_alerts_stream(spark: SparkSession, orders_source: str, lines_so
              .join(pastries, "sku", "left_semi")
              .select("orderid", F.lit(None).cast("long").alias("customerid"),
                      F.lit(None).cast("timestamp_ntz").alias("ordered"), F.lit(False).alias("is_order")))
-    matched = orders.unionByName(lines).groupBy("orderid").transformWithState(
-        _FirstMatch(), _MATCHED, outputMode="append", timeMode="none")
+    matched = orders_with_a_line(orders.unionByName(lines))
     bucket_field = T.StructField("bucket", T.IntegerType())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("bucket", F.pmod(F.xxhash64("customerid"), F.lit(CUSTOMER_BUCKETS)).cast("int"))
-        new = new.persist()
+        bucket = F.pmod(F.xxhash64("customerid"), F.lit(CUSTOMER_BUCKETS)).cast("int")
         out = BatchOutput(spark, table, batch_id)
-        out.write("matched", new, partition_by=("bucket",))
+        out.write("matched", batch.withColumn("bucket", bucket), partition_by=("bucket",))
+        new = out.read("matched", T.StructType([*_MATCHED.fields, bucket_field]))
         # At most CUSTOMER_BUCKETS values; as literals they prune the folders read.
         touched_buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
         earlier = (read_batches(spark, table, "matched", _MATCHED, batch_id, extra_partitions=(bucket_field,))
                    .where(F.col("bucket").isin(touched_buckets)).select(*_MATCHED.fieldNames()))
         touched = new.select("customerid").distinct()
-        of_touched = earlier.unionByName(new.select(*_MATCHED.fieldNames())).join(touched, "customerid", "left_semi")
+        # An order matched earlier may have come again.
+        of_touched = (earlier.unionByName(new.select(*_MATCHED.fieldNames())).join(touched, "customerid", "left_semi")
+                      .dropDuplicates(["orderid"]))
         out.write("alerts", second_order_alerts(of_touched, min_orders))
         out.commit()
-        new.unpersist()
 
     with rocksdb_state(spark):
-        run_available(matched.writeStream.foreachBatch(write), checkpoint)
+        run_available(matched.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return latest_alerts(spark, table)
 
 
