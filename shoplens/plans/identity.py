@@ -175,24 +175,25 @@ def namesake_pairs(customers: DataFrame) -> DataFrame:
     The right side's columns carry a ``_right`` suffix so both stay apart.
 
     The pairs of a name grow with the square of its customers.  They are dealt
-    into blocks, each block meets every block of its name, and tasks get about
-    ``TASK_PAIRS`` pairs each, however common a name is.
+    into blocks, and a cell of the join holds two blocks of a name, or one on
+    its own.  Tasks get about ``TASK_PAIRS`` pairs each, however common a name is.
     """
     named = customers.where(F.col("name").isNotNull()).select("name", "customerid", "phone", "citystatezip")
     shared = named.groupBy("name").agg(F.count("*").alias("_n")).where("_n > 1")
     pairs = shared.agg(F.sum(F.col("_n") * F.col("_n") / 2)).first()[0] or 0
     rows = named.join(shared.select("name", F.ceil(F.col("_n") / NAME_BLOCK).alias("_blocks")), "name")
     rows = rows.withColumn("_block", F.pmod(F.xxhash64("customerid"), "_blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
-    values, key = ["customerid", "phone", "citystatezip"], ["name", "_left", "_right"]
-    left = rows.select("name", *values, F.col("_block").alias("_left"), every.alias("_right"))
-    right = rows.select("name", *[F.col(c).alias(f"{c}_right") for c in values],
-                        every.alias("_left"), F.col("_block").alias("_right"))
-    share = int(pairs * TASK_ROWS / TASK_PAIRS)
-    return (dealt(left, share, *key).join(dealt(right, share, *key), key)
-            .where(F.col("customerid") < F.col("customerid_right"))
-            .select("name", "customerid", "phone", "citystatezip",
-                    "customerid_right", "phone_right", "citystatezip_right"))
+    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+    key = ["name", "_low", "_high"]
+    cells = rows.select(*named.columns, "_block", F.least("_block", "_other").alias("_low"),
+                        F.greatest("_block", "_other").alias("_high"))
+    # Both sides are the same rows, so that they are shuffled once.
+    cells = dealt(cells, int(pairs * TASK_ROWS / TASK_PAIRS), *key)
+    left, right = cells.alias("left"), cells.alias("right")
+    return (left.join(right, key)
+            .where("left.customerid < right.customerid AND (_low = _high OR left._block <> right._block)")
+            .select("name", "left.customerid", "left.phone", "left.citystatezip",
+                    *[F.col(f"right.{c}").alias(f"{c}_right") for c in ("customerid", "phone", "citystatezip")]))
 
 
 NAMESAKE_PAIRS_SQL = """

@@ -188,3 +188,24 @@ def test_pairs_of_a_common_name_are_dealt_over_tasks(spark, monkeypatch, capsys)
     assert "REPARTITION_BY_NUM" in plan_text(pairs, capsys)
     assert rows(pairs, "customerid", "customerid_right") == sorted(
         ((a, b) for a in range(20) for b in range(a + 1, 20)), key=str)
+
+
+def test_both_sides_of_the_pairs_share_one_shuffle(spark, monkeypatch, capsys):
+    from tests.helpers import plan_text
+    monkeypatch.setattr(identity, "NAME_BLOCK", 4)
+    monkeypatch.setattr(identity, "TASK_PAIRS", 20)
+    # Customers 3 and 18 come twice; nobody is paired with a copy of themselves.
+    ids = [*range(20), 3, 18]
+    people = table(spark, "customers", [{"customerid": n, "name": "Ann Lee", "phone": str(n)} for n in ids]
+                   + [{"customerid": 30, "name": "Bo Ray"}, {"customerid": 31, "name": None}, {"customerid": 32, "name": None}])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Without adaptive execution the plan shows reused shuffles before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = identity.namesake_pairs(people)
+        dealt = [line for line in plan_text(pairs, capsys).splitlines() if "REPARTITION_BY_NUM" in line]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len([line for line in dealt if "ReusedExchange" not in line]) == 1
+    assert rows(pairs, "customerid", "phone", "customerid_right", "phone_right") == sorted(
+        ((a, str(a), b, str(b)) for a in ids for b in ids if a < b), key=str)
